@@ -21,10 +21,12 @@ arXiv:1802.03888) restricted to the path-dependent, no-background case.
 from __future__ import annotations
 
 import math
+import sys
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -138,15 +140,20 @@ def load_forest_nodes(spark: SparkSession, model_path: str) -> pd.DataFrame:
     return pdf
 
 
-def explain_matrix(leaf: LeafTable, x: np.ndarray, chunk_cells: int = 4_000_000) -> np.ndarray:
-    """SHAP values (n_rows, n_features) of rows ``x`` (n_rows, n_features)."""
+def explain_matrix(leaf, x: np.ndarray, chunk_cells: int = 4_000_000) -> np.ndarray:
+    """SHAP values (n_rows, n_features) of rows ``x`` (n_rows, n_features).
+
+    ``leaf`` is a :class:`LeafTable` or its ``vars()`` dict (what is broadcast).
+    """
+    t = leaf if isinstance(leaf, dict) else vars(leaf)
+    feature, lo, hi, table, n_features = t["feature"], t["lo"], t["hi"], t["table"], t["n_features"]
     n = x.shape[0]
-    n_leaves, d = leaf.feature.shape
-    out = np.zeros((n, leaf.n_features))
-    pad = leaf.feature < 0
-    feat = np.where(pad, 0, leaf.feature)
-    onehot = np.zeros((n_leaves * d, leaf.n_features))
-    flat = leaf.feature.reshape(-1)
+    n_leaves, d = feature.shape
+    out = np.zeros((n, n_features))
+    pad = feature < 0
+    feat = np.where(pad, 0, feature)
+    onehot = np.zeros((n_leaves * d, n_features))
+    flat = feature.reshape(-1)
     onehot[np.arange(n_leaves * d)[flat >= 0], flat[flat >= 0]] = 1.0
     bits = (1 << np.arange(d)).astype(np.int64)
     step = max(1, chunk_cells // max(1, n_leaves * d))
@@ -155,9 +162,9 @@ def explain_matrix(leaf: LeafTable, x: np.ndarray, chunk_cells: int = 4_000_000)
     for start in range(0, n, step):
         xs = x[start:start + step]
         vals = xs[:, feat]                                   # (c, L, D)
-        o = ((vals > leaf.lo) & (vals <= leaf.hi)) | pad     # padding always "satisfied"
+        o = ((vals > lo) & (vals <= hi)) | pad               # padding always "satisfied"
         pattern = (o.astype(np.int64) * bits).sum(axis=2)    # (c, L)
-        contrib = leaf.table[leaf_idx, pattern[:, :, None], k_idx]  # (c, L, D)
+        contrib = table[leaf_idx, pattern[:, :, None], k_idx]  # (c, L, D)
         out[start:start + step] = contrib.reshape(len(xs), -1) @ onehot
     return out
 
@@ -166,7 +173,9 @@ def shap_frame(df: DataFrame, leaf: LeafTable, feature_cols: list[str], keep: li
                out_cols: list[str]) -> DataFrame:
     """keep..., base_value, one contribution column per feature, computed on the executors."""
     spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(leaf)
+    # Ship this module's code with the task so executors need no installed copy of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    shared = spark.sparkContext.broadcast(dict(vars(leaf)))
     keep_fields = [f for f in df.schema.fields if f.name in keep]
     schema = T.StructType(keep_fields + [T.StructField("base_value", T.DoubleType())]
                           + [T.StructField(c, T.DoubleType()) for c in out_cols])
@@ -177,7 +186,7 @@ def shap_frame(df: DataFrame, leaf: LeafTable, feature_cols: list[str], keep: li
             x = pdf[feature_cols].to_numpy(dtype=float)
             phi = explain_matrix(table, x)
             res = pdf[keep].copy()
-            res["base_value"] = table.base_value
+            res["base_value"] = table["base_value"]
             for i, c in enumerate(out_cols):
                 res[c] = phi[:, i]
             yield res
