@@ -81,23 +81,27 @@ def _mode_measures(columns: Sequence[str] = CATEGORY_COLUMNS) -> list[Column]:
     return out
 
 
+def latest_valid_time(tx: DataFrame) -> Column:
+    """The latest valid transaction time over all rows, as a scalar subquery.
+
+    A global max combines map-side to one value per task, so computing it
+    costs one pass over the time column only.
+    """
+    return tx.select(F.max(tf.parse_event_time("TransactionStartTime"))).scalar()
+
+
 def customer_rollup(tx: DataFrame, measures: list[Column], with_recency: bool) -> DataFrame:
-    """One aggregation over all rows, keyed by CustomerId.
+    """One aggregation over the rows of non-null customers, keyed by CustomerId.
 
-    When ``with_recency`` is set the NULL-key group is kept through the
-    aggregation so that the data's latest time (the Recency anchor) sees every
-    row; it is dropped right after.  The anchor is a scalar subquery over the
-    aggregated rows, so the raw table is not scanned a second time.
+    With ``with_recency`` the result gains Recency: whole days from the
+    customer's latest valid time to the latest valid time of *all* rows,
+    including rows whose CustomerId is NULL.
     """
     prepared = _prepared(tx)
+    per_customer = prepared.where(F.col(CUSTOMER).isNotNull()).groupBy(CUSTOMER).agg(*measures)
     if not with_recency:
-        return (prepared.where(F.col(CUSTOMER).isNotNull())
-                .groupBy(CUSTOMER).agg(*measures))
-    per_customer = prepared.groupBy(CUSTOMER).agg(F.max(_TIME).alias("_key_last"), *measures)
-    anchor = per_customer.select(F.max("_key_last")).scalar()
-    return (per_customer.where(F.col(CUSTOMER).isNotNull())
-            .withColumn("Recency", tf.whole_days_between(F.col(_LAST), anchor))
-            .drop("_key_last"))
+        return per_customer
+    return per_customer.withColumn("Recency", tf.whole_days_between(F.col(_LAST), latest_valid_time(tx)))
 
 
 def rfm(tx: DataFrame) -> DataFrame:

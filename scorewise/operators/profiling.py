@@ -215,18 +215,18 @@ def value_log_histogram(df: DataFrame, bins: int = 50) -> DataFrame:
 _KERNEL_REACH = 39.0
 
 
-def amount_kde(df: DataFrame, points: int = 200, bins: int = 50) -> DataFrame:
-    """Gaussian density of amounts on ``points`` grid points, also scaled to histogram counts.
+def kde(values: DataFrame, points: int = 200, bins: int = 50) -> DataFrame:
+    """Gaussian density of ``_x`` on ``points`` grid points, also scaled to histogram counts.
 
-    Bandwidth is Scott's rule, ``s * n^(-1/5)``.  Each amount adds its kernel to
+    Bandwidth is Scott's rule, ``s * n^(-1/5)``.  Each value adds its kernel to
     the grid points within reach (beyond it the kernel is exactly 0 in double
     precision); the per-point sums are combined map-side before the shuffle.
+    Fewer than 2 values, or all equal: no rows.
     """
-    spark = df.sparkSession
+    spark = values.sparkSession
     x = F.col("_x")
-    vals = df.select(_usable("Amount").alias("_x")).where(x.isNotNull())
-    st = vals.agg(F.count(x).alias("n"), F.stddev_samp(x).alias("s"),
-                  F.min(x).alias("lo"), F.max(x).alias("hi"))
+    st = values.agg(F.count(x).alias("n"), F.stddev_samp(x).alias("s"),
+                    F.min(x).alias("lo"), F.max(x).alias("hi"))
     st = st.where((F.col("n") >= 2) & (F.col("hi") > F.col("lo")))
     st = st.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     st = st.withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(float(points - 1)))
@@ -234,7 +234,7 @@ def amount_kde(df: DataFrame, points: int = 200, bins: int = 50) -> DataFrame:
     n, h, lo, hi, step = s["n"], s["h"], s["lo"], s["hi"], s["step"]
     k_from = F.greatest(F.ceil((x - h * _KERNEL_REACH - lo) / step), F.lit(0)).cast("int")
     k_to = F.least(F.floor((x + h * _KERNEL_REACH - lo) / step), F.lit(points - 1)).cast("int")
-    near = vals.select(x, F.explode(F.sequence(k_from, k_to)).alias("point")).where(h > 0)
+    near = values.select(x, F.explode(F.sequence(k_from, k_to)).alias("point")).where(h > 0)
     t = lo + F.col("point") * step
     sums = near.groupBy("point").agg(F.sum(F.exp(-F.pow((t - x) / h, 2) / 2.0)).alias("_k"))
     grid = spark.range(points).select(F.col("id").cast("int").alias("point"))
@@ -245,6 +245,18 @@ def amount_kde(df: DataFrame, points: int = 200, bins: int = 50) -> DataFrame:
                       (density * n * (hi - lo) / F.lit(float(bins))).alias("scaled"))
 
 
+def amount_kde(df: DataFrame, points: int = 200, bins: int = 50) -> DataFrame:
+    """Density of usable amounts, drawn over the amount histogram."""
+    vals = df.select(_usable("Amount").alias("_x")).where(F.col("_x").isNotNull())
+    return kde(vals, points, bins)
+
+
+def value_log_kde(df: DataFrame, points: int = 200, bins: int = 50) -> DataFrame:
+    """Density of log10(Value) for positive values, drawn over the log-value histogram."""
+    v = F.col("Value").cast("double")
+    return kde(df.where(v > 0).select(F.log10(v).alias("_x")), points, bins)
+
+
 def boxplot_outliers(df: DataFrame) -> DataFrame:
     """Rows whose Amount lies beyond 1.5 IQR of the quartiles, with the whisker ends."""
     x = F.col("_x")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,27 +97,33 @@ class CustomerRfmTable:
         new = rows.join(self.applied_batches(), "BatchId", "left_anti")
         t = tf.parse_event_time("TransactionStartTime")
         new = new.select("BatchId", "CustomerId", t.alias("_t"), numeric.nan_to_null("Amount").alias("_a"))
-        summary = new.agg(F.count(F.lit(1)).alias("n"), F.max("_t").alias("latest")).first()
-        if summary["n"] == 0:
-            return False
-        delta = (new.where(F.col("CustomerId").isNotNull()).groupBy("CustomerId")
+        # One row per customer of the new rows (NULL customer included, for the latest time).
+        delta = (new.groupBy("CustomerId")
                  .agg(F.min("_t").alias("d_first"), F.max("_t").alias("d_last"),
-                      F.count(F.lit(1)).alias("d_freq"), F.sum("_a").alias("d_mon")))
-        merged = self.customers().join(delta, "CustomerId", "full_outer").select(
-            "CustomerId",
-            F.least("first_seen", "d_first").alias("first_seen"),
-            F.greatest("last_seen", "d_last").alias("last_seen"),
-            (F.coalesce("Frequency", F.lit(0)) + F.coalesce("d_freq", F.lit(0))).alias("Frequency"),
-            (F.coalesce("Monetary", F.lit(0.0)) + F.coalesce("d_mon", F.lit(0.0))).alias("Monetary"))
-        nv = v + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={nv}/customers")
-        old = self.anchor()
-        latest = max([x for x in (old, summary["latest"]) if x is not None], default=None)
-        self.spark.createDataFrame([(latest,)], "latest timestamp").write.mode("overwrite") \
-            .parquet(f"{self.root}/v={nv}/anchor")
-        new.select("BatchId").distinct().write.mode("overwrite").parquet(f"{self.root}/batches/v={nv}")
-        self.spark.createDataFrame([(nv,)], "version int").write.mode("append").parquet(f"{self.root}/commits")
-        return True
+                      F.count(F.lit(1)).alias("d_freq"), F.sum("_a").alias("d_mon"))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            summary = delta.agg(F.count(F.lit(1)).alias("n"), F.max("d_last").alias("latest")).first()
+            if summary["n"] == 0:
+                return False
+            merged = self.customers().join(delta.where(F.col("CustomerId").isNotNull()), "CustomerId",
+                                           "full_outer").select(
+                "CustomerId",
+                F.least("first_seen", "d_first").alias("first_seen"),
+                F.greatest("last_seen", "d_last").alias("last_seen"),
+                (F.coalesce("Frequency", F.lit(0)) + F.coalesce("d_freq", F.lit(0))).alias("Frequency"),
+                (F.coalesce("Monetary", F.lit(0.0)) + F.coalesce("d_mon", F.lit(0.0))).alias("Monetary"))
+            nv = v + 1
+            merged.write.mode("overwrite").parquet(f"{self.root}/v={nv}/customers")
+            old = self.anchor()
+            latest = max([x for x in (old, summary["latest"]) if x is not None], default=None)
+            self.spark.createDataFrame([(latest,)], "latest timestamp").write.mode("overwrite") \
+                .parquet(f"{self.root}/v={nv}/anchor")
+            new.select("BatchId").distinct().write.mode("overwrite").parquet(f"{self.root}/batches/v={nv}")
+            self.spark.createDataFrame([(nv,)], "version int").write.mode("append").parquet(f"{self.root}/commits")
+            return True
+        finally:
+            delta.unpersist()
 
     def current(self) -> DataFrame:
         """The table with Recency = whole days from last_seen to the latest time of all merged rows."""
@@ -126,27 +133,27 @@ class CustomerRfmTable:
                                        tf.whole_days_between(F.col("last_seen"), a).alias("Recency"))
 
 
-def landing_order(tx: DataFrame) -> list:
-    """Monthly landings: each batch lands in the month of its earliest valid time (NULL last)."""
-    t = tf.parse_event_time("TransactionStartTime")
-    months = tx.groupBy("BatchId").agg(F.date_trunc("month", F.min(t)).alias("m")).select("m").distinct()
-    # One value per calendar month of the data: a small, bounded list.
-    return [r["m"] for r in months.orderBy(F.asc_nulls_last("m")).collect()]
-
-
 def upsert_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the transaction batches month by month into a persistent customer RFM table."""
+    """Merge the transaction batches month by month into a persistent customer RFM table.
+
+    Each batch lands in the month of its earliest valid time (batches without one
+    land last).  The landings are written once as a table partitioned by month,
+    so each merge reads only its own partition; the first landing is then
+    delivered a second time, which changes nothing.
+    """
     tx = read_transactions(spark, data_dir)
-    table = CustomerRfmTable(spark, workspace_path(spark, "tables", "customer_rfm", fingerprint(tx)))
+    key = fingerprint(tx)
+    table = CustomerRfmTable(spark, workspace_path(spark, "tables", "customer_rfm", key))
+    landings_path = workspace_path(spark, "tables", "customer_rfm_landings", key)
     t = tf.parse_event_time("TransactionStartTime")
-    batch_month = tx.groupBy("BatchId").agg(F.date_trunc("month", F.min(t)).alias("_m"))
-    landed = tx.join(batch_month, "BatchId")
-    months = landing_order(tx)
+    batch_month = tx.groupBy("BatchId").agg(F.date_format(F.min(t), "yyyy-MM").alias("landing"))
+    tx.join(batch_month, "BatchId").fillna({"landing": "undated"}) \
+        .write.mode("overwrite").partitionBy("landing").parquet(landings_path)
+    landed = spark.read.parquet(landings_path)
+    # One value per calendar month of the data: a short list.
+    months = sorted(r["landing"] for r in landed.select("landing").distinct().collect())
     for m in months:
-        cond = F.col("_m").isNull() if m is None else (F.col("_m") == F.lit(m))
-        table.merge(landed.where(cond).drop("_m"))
+        table.merge(landed.where(F.col("landing") == m).drop("landing"))
     if months:
-        # A landing that arrives twice changes nothing.
-        first = months[0]
-        table.merge(landed.where(F.col("_m").isNull() if first is None else (F.col("_m") == F.lit(first))).drop("_m"))
+        table.merge(landed.where(F.col("landing") == months[0]).drop("landing"))
     return table.current()

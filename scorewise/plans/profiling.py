@@ -229,6 +229,16 @@ FROM g, v, s GROUP BY g.point, g.t, s.n, s.h, s.hi, s.lo
 """
 
 
+def value_log_kde(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of log10 transaction values on 200 points (the log-scale figure's curve)."""
+    return prof.value_log_kde(read_transactions(spark, data_dir))
+
+
+VALUE_LOG_KDE_SQL = AMOUNT_KDE_SQL.replace(
+    f"SELECT {AMOUNT_SQL} AS x FROM transactions WHERE Amount IS NOT NULL AND NOT isnan(Amount)",
+    'SELECT log10("Value") AS x FROM transactions WHERE "Value" > 0')
+
+
 def boxplot_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions with an amount beyond the box-plot whiskers."""
     return prof.boxplot_outliers(read_transactions(spark, data_dir))

@@ -43,7 +43,7 @@ def raw_feature_pipeline(n_train: int) -> Pipeline:
         ModeImputer(inputCols=CATEGORICAL, outputCols=moded),
         OneHotCoder(inputCols=moded, outputCols=coded, asVector=True),
         VectorAssembler(inputCols=scaled + coded, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="Risk_Label", maxIter=200,
+        LogisticRegression(featuresCol="features", labelCol="Risk_Label", maxIter=100, tol=1e-6,
                            regParam=1.0 / max(1, n_train), elasticNetParam=0.0, standardization=False),
     ])
 

@@ -289,3 +289,13 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ensure_models(spark, tx)
     scores = spark.read.parquet(f"{store}/test_scores")
     return ev.classification_report(scores, "model", LABEL, "probability")
+
+
+def training_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run records (parameters, counts, AUCs, winner, importances) of training runs on this input."""
+    tx = read_transactions(spark, data_dir)
+    store = ensure_models(spark, tx)
+    runs = spark.read.parquet(workspace_path(spark, "runs"))
+    mine = runs.where((F.col("kind") == "winner") & (F.col("name") == "path")
+                      & F.col("text").startswith(store + "/")).select("run_id").distinct()
+    return runs.join(mine, "run_id", "left_semi").select(*RUN_RECORD_SCHEMA.fieldNames())

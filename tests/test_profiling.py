@@ -21,6 +21,7 @@ SQL_CHECKED = [
     ("amount_histogram", jobs.AMOUNT_HISTOGRAM_SQL, ["bin"]),
     ("value_log_histogram", jobs.VALUE_LOG_HISTOGRAM_SQL, ["bin"]),
     ("amount_kde", jobs.AMOUNT_KDE_SQL, ["point"]),
+    ("value_log_kde", jobs.VALUE_LOG_KDE_SQL, ["point"]),
     ("boxplot_outliers", jobs.BOXPLOT_OUTLIERS_SQL, None),
     ("filter_category", jobs.FILTER_CATEGORY_SQL, None),
     ("financial_services_sign_split", jobs.FINANCIAL_SERVICES_SIGN_SPLIT_SQL, None),
