@@ -298,9 +298,23 @@ def sign_split(df: DataFrame, category: str = "financial_services") -> DataFrame
 
 
 def preview_rows(df: DataFrame, n: int = 5, key: str = "TransactionId") -> DataFrame:
-    """All rows of the ``n`` smallest distinct keys; independent of file order."""
-    first = df.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key).limit(n)
-    return df.join(F.broadcast(first), on=key, how="left_semi")
+    """All rows of the ``n`` smallest distinct keys; independent of file order.
+
+    The smallest keys come from a top-k (each task keeps its own k smallest, no
+    shuffle of all keys); k grows only if repeated keys crowd out distinct ones.
+    The preview is then a range filter on the key, which Parquet statistics can
+    use to skip row groups.
+    """
+    k = 4 * n
+    while True:
+        ids = [r[0] for r in df.select(key).where(F.col(key).isNotNull()).orderBy(key).limit(k).collect()]
+        smallest = sorted(set(ids))[:n]
+        if len(smallest) >= n or len(ids) < k:
+            break
+        k *= 4
+    if not smallest:
+        return df.limit(0)
+    return df.where(F.col(key) <= F.lit(smallest[-1]))
 
 
 def hourly_activity_profile(df: DataFrame) -> DataFrame:
