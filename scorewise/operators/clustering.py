@@ -15,6 +15,7 @@ its members.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -27,6 +28,7 @@ from scorewise.operators.preprocessing import ZScoreScaler
 
 RFM = ("Recency", "Frequency", "Monetary")
 Z_COLUMNS = tuple(f"{c}_z" for c in RFM)
+ROWS_PER_KMEANS_PARTITION = 1_000_000
 
 
 def zscore_rfm(customers: DataFrame) -> DataFrame:
@@ -59,11 +61,17 @@ def assign_segments(customers: DataFrame, k: int = 3, starts: int = 10, seed: in
     base = customers.where(F.col("Recency").isNotNull())
     z = zscore_rfm(base)
     points = VectorAssembler(inputCols=list(Z_COLUMNS), outputCol="_features").transform(z)
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
-    n = points.count()
+    staged = points.persist(StorageLevel.MEMORY_AND_DISK)
+    n = staged.count()
     if n < k:
-        points.unpersist()
+        staged.unpersist()
         raise ValueError(f"k-means needs at least {k} customers, got {n}")
+    # Every Lloyd iteration is one job over the cached points: size the partitions by rows
+    # so that small tables do not pay for many tiny tasks and large ones still spread out.
+    parts = max(1, math.ceil(n / ROWS_PER_KMEANS_PARTITION))
+    points = staged.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    points.count()
+    staged.unpersist()
     model = best_kmeans(points, "_features", k, starts, seed, max_iter)
     out = model.transform(points).withColumn("Cluster", F.col("_cluster").cast("int"))
     return out.drop("_features", "_cluster"), points

@@ -15,6 +15,7 @@ them.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -51,6 +52,7 @@ FOREST_DEPTH = 10
 FOREST_BINS = 128
 LOGISTIC_C = 1.0
 LOGISTIC_MAX_ITER = 1000
+ROWS_PER_TRAINING_PARTITION = 500_000
 
 
 # ---------------------------------------------------------------------------
@@ -122,10 +124,12 @@ RUN_RECORD_SCHEMA = T.StructType([
 def train_and_save(spark: SparkSession, tx: DataFrame, store: str) -> DataFrame:
     """Fit both candidates, evaluate on test customers, save models, append the run record."""
     split = split_customers(spark, tx, store)
-    train = split.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     counts = split.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("split") == "train").alias("n_train"),
                        F.count_if(F.col(LABEL) == 1).alias("n_pos")).first()
     n, n_train, n_pos = counts["n"], counts["n_train"], counts["n_pos"]
+    # Optimisers make one pass per iteration: keep partitions few for small tables, many for large.
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(n_train / ROWS_PER_TRAINING_PARTITION))
+    train = split.where(F.col("split") == "train").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     models = _fit_candidates(train, n_train)
     train.unpersist()
 
