@@ -116,7 +116,13 @@ def customer_aggregates(tx: DataFrame) -> DataFrame:
 
 
 def customer_rfm_categories(tx: DataFrame) -> DataFrame:
-    """RFM plus each customer's most frequent channel, category, pricing code and provider."""
+    """RFM plus each customer's most frequent channel, category, pricing code and provider.
+
+    Input without a transaction time column is returned unchanged: there is
+    nothing to anchor Recency on.
+    """
+    if "TransactionStartTime" not in tx.columns:
+        return tx
     return (customer_rollup(tx, _rfm_measures() + _mode_measures(), with_recency=True)
             .select(CUSTOMER, "Recency", "Frequency", "Monetary", *CATEGORY_COLUMNS))
 

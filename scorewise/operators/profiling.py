@@ -80,7 +80,7 @@ def value_counts(df: DataFrame, columns: Sequence[str] = COUNTED_COLUMNS) -> Dat
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
 
 
-def value_shares(df: DataFrame, columns: Sequence[str] = ("FraudResult", "ProductCategory")) -> DataFrame:
+def value_shares(df: DataFrame, columns: Sequence[str] = COUNTED_COLUMNS) -> DataFrame:
     """value_counts plus each value's share of the column's non-null rows."""
     counts = value_counts(df, columns)
     total = F.sum("count").over(Window.partitionBy("column_name"))

@@ -11,7 +11,10 @@ selection instead (a two-level histogram, as in radix select):
    by distinct value, to find the exact value at that rank.
 
 Both steps are ordinary aggregations with map-side combining, so a hot group
-or a heavily repeated value costs no more than any other.  Quantile ``p`` of
+or a heavily repeated value costs no more than any other.  When every group
+is small enough for one task's memory (``buffered_group_rows``), Spark's exact
+``percentile`` aggregate gives the same values in fewer stages, so the first
+step counts the largest group and picks the cheaper plan.  Quantile ``p`` of
 ``n`` sorted values is the value at 0-based position ``p * (n - 1)``,
 interpolated linearly between its two neighbours.
 """
@@ -37,17 +40,26 @@ def order_bucket(x: Column) -> Column:
     return (F.when(x == 0, F.lit(0)).when(x > 0, mag).otherwise(-mag)).cast("bigint")
 
 
+# Largest group whose values may be buffered in one task by ``percentile`` (8 bytes each).
+BUFFERED_GROUP_ROWS = 2_000_000
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                    by: Sequence[str] = (), prefix: str = "q") -> DataFrame:
+                    by: Sequence[str] = (), prefix: str = "q",
+                    buffered_group_rows: int = BUFFERED_GROUP_ROWS) -> DataFrame:
     """Per group: ``n`` (usable values) and ``<prefix><i>`` = quantile ``probs[i]``.
 
     NULL and NaN values are ignored; groups without usable values are absent.
     """
     g = list(by)
     x = F.col("_x")
-    base = (df.select(*g, F.col(value).cast("double").alias("_x"))
-            .where(x.isNotNull() & ~F.isnan(x))
-            .withColumn("_b", order_bucket(x)))
+    usable = df.select(*g, F.col(value).cast("double").alias("_x")).where(x.isNotNull() & ~F.isnan(x))
+    largest = usable.groupBy(*g).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is not None and largest <= buffered_group_rows:
+        qs = F.percentile(x, [float(p) for p in probs])
+        rows = usable.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), qs.alias("_qs"))
+        return rows.select(*g, "n", *[F.col("_qs")[i].alias(f"{prefix}{i}") for i in range(len(probs))])
+    base = usable.withColumn("_b", order_bucket(x))
 
     # Step 1: histogram of buckets and the rank range [start, end) of each bucket.
     hist = base.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_c"))

@@ -11,6 +11,7 @@ from scorewise.functions import numeric
 from scorewise.functions import time as tf
 from scorewise.operators import features as feat
 from scorewise.plans import training as tr
+from scorewise.plans.store import OUTPUT_GENERATION
 from scorewise.session import fingerprint, workspace_path
 from scorewise.sources.tables import read_transactions
 
@@ -36,7 +37,7 @@ def processed_customers(spark: SparkSession, tx: DataFrame) -> DataFrame:
 def export_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the processed customer table to a folder (replacing it) and return what was read back."""
     tx = read_transactions(spark, data_dir)
-    path = workspace_path(spark, "exports", fingerprint(tx), "customers")
+    path = workspace_path(spark, "exports", fingerprint(tx, OUTPUT_GENERATION), "customers")
     processed_customers(spark, tx).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -142,7 +143,7 @@ def upsert_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered a second time, which changes nothing.
     """
     tx = read_transactions(spark, data_dir)
-    key = fingerprint(tx)
+    key = fingerprint(tx, OUTPUT_GENERATION)
     table = CustomerRfmTable(spark, workspace_path(spark, "tables", "customer_rfm", key))
     landings_path = workspace_path(spark, "tables", "customer_rfm_landings", key)
     t = tf.parse_event_time("TransactionStartTime")

@@ -11,6 +11,7 @@ from scorewise.operators import evaluation as ev
 from scorewise.operators import profiling as prof
 from scorewise.operators.preprocessing import MedianImputer, ModeImputer, OneHotCoder
 from scorewise.plans.sql_common import AMOUNT_SQL
+from scorewise.plans.store import OUTPUT_GENERATION
 from scorewise.session import fingerprint, workspace_path
 from scorewise.sources import transactions as txs
 from scorewise.sources.tables import read_transactions, table_path
@@ -21,7 +22,8 @@ CATEGORIES = ["ChannelId", "ProductCategory", "PricingStrategy", "ProviderId"]
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export into a typed transaction table (bad time text quarantined); the typed rows."""
     source = table_path(data_dir, "transactions")
-    out = workspace_path(spark, "outputs", "load_transactions", fingerprint(read_transactions(spark, data_dir)))
+    key = fingerprint(read_transactions(spark, data_dir), OUTPUT_GENERATION)
+    out = workspace_path(spark, "outputs", "load_transactions", key)
     report = txs.load_transactions(spark, source, out)
     return spark.read.parquet(report.typed_path)
 

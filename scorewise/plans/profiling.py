@@ -70,13 +70,13 @@ SELECT column_name, value, count(*) AS count FROM ({_COUNTED_SQL}) GROUP BY colu
 
 
 def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of non-null rows per value of the fraud flag and category (the fraud rate)."""
+    """Share of non-null rows per value of each counted column; the fraud rate is FraudResult '1'."""
     return prof.value_shares(read_transactions(spark, data_dir))
 
 
 VALUE_SHARES_SQL = f"""
 SELECT column_name, value, count, count / sum(count) OVER (PARTITION BY column_name) AS share
-FROM ({VALUE_COUNTS_SQL}) WHERE column_name IN ('FraudResult', 'ProductCategory')
+FROM ({VALUE_COUNTS_SQL})
 """
 
 

@@ -10,6 +10,8 @@ and a logistic regression gives the probability.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -30,6 +32,8 @@ NUMERIC = ["Recency", "Frequency", "Monetary", "TransactionHour", "TransactionDa
            "TransactionYear"]
 CATEGORICAL = ["ChannelId", "ProductCategory", "PricingStrategy", "ProviderId"]
 RAW_PIPELINE = "raw_feature_pipeline"
+REG_PARAM = 1e-3
+ROWS_PER_TRAINING_PARTITION = 500_000
 
 
 def raw_feature_pipeline(n_train: int) -> Pipeline:
@@ -43,8 +47,10 @@ def raw_feature_pipeline(n_train: int) -> Pipeline:
         ModeImputer(inputCols=CATEGORICAL, outputCols=moded),
         OneHotCoder(inputCols=moded, outputCols=coded, asVector=True),
         VectorAssembler(inputCols=scaled + coded, outputCol="features"),
+        # A light L2 penalty on standardised inputs keeps L-BFGS well conditioned when the
+        # proxy label is nearly separable by the customer features.
         LogisticRegression(featuresCol="features", labelCol="Risk_Label", maxIter=100, tol=1e-6,
-                           regParam=1.0 / max(1, n_train), elasticNetParam=0.0, standardization=False),
+                           regParam=REG_PARAM, elasticNetParam=0.0, standardization=True),
     ])
 
 
@@ -73,8 +79,13 @@ def ensure_raw_pipeline(spark: SparkSession, tx: DataFrame) -> str:
     store = model_store(spark, tx)
     path = f"{store}/{RAW_PIPELINE}"
     if not table_exists(spark, f"{store}/raw_pipeline_saved"):
-        train = training_rows(spark, tx, store).persist(StorageLevel.MEMORY_AND_DISK)
-        n = train.count()
+        rows = training_rows(spark, tx, store).persist(StorageLevel.MEMORY_AND_DISK)
+        n = rows.count()
+        # Every optimiser iteration is a pass over these rows: spread them over all cores.
+        parts = max(spark.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_TRAINING_PARTITION))
+        train = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        train.count()
+        rows.unpersist()
         raw_feature_pipeline(n).fit(train).write().overwrite().save(path)
         train.unpersist()
         spark.createDataFrame([(n,)], "n_train bigint").write.mode("overwrite").parquet(f"{store}/raw_pipeline_saved")

@@ -7,7 +7,6 @@ so these jobs scale with the number of requests, not with the model.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from scorewise.operators.scoring import portfolio_risk_count as count_high_risk
 from scorewise.operators.scoring import positive_probability, score_records
 from scorewise.plans import training as tr
 from scorewise.plans import wide_models as wm
+from scorewise.plans.store import OUTPUT_GENERATION
 from scorewise.session import fingerprint, workspace_path
 from scorewise.sources.tables import read_feature_spec, read_table, read_transactions
 
@@ -31,7 +31,7 @@ DECISION_COLUMNS = ["request_id", "CustomerId", "RiskProbability", "CreditScore"
 
 
 def output_dir(spark: SparkSession, job: str, *inputs: DataFrame) -> str:
-    key = fingerprint(inputs[0], *[fingerprint(d) for d in inputs[1:]])
+    key = fingerprint(inputs[0], OUTPUT_GENERATION, *[fingerprint(d) for d in inputs[1:]])
     return workspace_path(spark, "outputs", job, key)
 
 

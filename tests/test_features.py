@@ -1,7 +1,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import types as T
 
 from scorewise import schemas
 from scorewise.operators import features as feat
@@ -112,3 +111,8 @@ def test_feature_jobs_match_sql(spark, medium_dir, compare_with_sql, name, sql,
                                       ("customer_profile", jobs.CUSTOMER_PROFILE_SQL)])
 def test_feature_jobs_on_odd_rows(spark, odd_dir, compare_with_sql, name, sql):
     compare_with_sql(getattr(jobs, name)(spark, odd_dir), odd_dir, sql, keys=["CustomerId"])
+
+
+def test_rfm_categories_without_time_column_passes_through(spark):
+    df = spark.createDataFrame([("C1", 1000.0), ("C1", 500.0)], "CustomerId string, Amount double")
+    assert feat.customer_rfm_categories(df) is df

@@ -1,8 +1,5 @@
-from datetime import datetime
 
 import duckdb
-import pytest
-from pyspark.sql import functions as F
 
 from scorewise import schemas
 from scorewise.plans import features, maintenance

@@ -2,7 +2,6 @@
 
 import json
 import math
-import os
 from datetime import datetime
 
 import duckdb
@@ -12,7 +11,6 @@ from scorewise import schemas
 from scorewise.operators import requests as rq
 from scorewise.plans import requests as jobs
 
-REASON_ORDER = None
 
 
 def _number(v):
