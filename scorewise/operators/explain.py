@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 # Limits that keep the broadcast leaf table bounded.
 MAX_NODES = 5_000_000
-MAX_TABLE_CELLS = 50_000_000
+MAX_TABLE_CELLS = 10_000_000
 
 
 class LeafTable:
