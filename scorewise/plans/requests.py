@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewise.operators import features as feat
 from scorewise.operators import requests as rq
 from scorewise.operators import validation as val
-from scorewise.sources.tables import read_feature_spec, read_table
+from scorewise.sources.tables import read_feature_spec, read_requests, read_table
 
 
 def read_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per RFM record of every scoring request, in body order."""
-    return rq.read_scoring_requests(read_table(spark, data_dir, "scoring_requests"))
+    return rq.read_scoring_requests(read_requests(spark, data_dir))
 
 
 def validate_rfm_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity and rejection reasons of every scoring request row."""
-    return rq.validate_rfm_requests(read_table(spark, data_dir, "scoring_requests"))
+    return rq.validate_rfm_requests(read_requests(spark, data_dir))
 
 
 def rejected_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected scoring requests per client and reason, to watch input quality."""
-    return rq.rejected_request_report(read_table(spark, data_dir, "scoring_requests"))
+    return rq.rejected_request_report(read_requests(spark, data_dir))
 
 
 def validate_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from scorewise.plans import training as tr
 from scorewise.plans import wide_models as wm
 from scorewise.plans.store import OUTPUT_GENERATION
 from scorewise.session import fingerprint, workspace_path
-from scorewise.sources.tables import read_feature_spec, read_table, read_transactions
+from scorewise.sources.tables import read_feature_spec, read_requests, read_table, read_transactions
 
 SCORE_COLUMNS = ["request_id", "position", "risk_probability", "low_risk_probability", "risk_label",
                  "model_name", "model_version"]
@@ -47,7 +47,7 @@ def score_valid_requests(requests: DataFrame, model: PipelineModel, name: str, v
 def score_rfm_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each record of valid scoring requests (first arrival per request id) with the saved winner."""
     tx = read_transactions(spark, data_dir)
-    requests = read_table(spark, data_dir, "scoring_requests")
+    requests = read_requests(spark, data_dir)
     model, name, version = tr.load_winner(spark, tr.ensure_models(spark, tx))
     firsts = rq.first_arrival(requests)
     out = output_dir(spark, "score_rfm_requests", requests, tx)

@@ -20,6 +20,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread_across_cores(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives as fewer splits than the session has cores.
+
+    Request bodies carry JSON that is parsed row by row; a small request table
+    stored as one file with one row group would otherwise be parsed by a single
+    task.  An input that already has at least as many splits as cores - any
+    large table - is returned as it is, so no shuffle is added where the scan
+    is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_requests(spark: SparkSession, data_dir: str, name: str = "scoring_requests") -> DataFrame:
+    """A request table, spread over the cores for its per-row JSON work."""
+    return spread_across_cores(read_table(spark, data_dir, name))
+
+
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transactions")
 
