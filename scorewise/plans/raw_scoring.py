@@ -11,6 +11,7 @@ and a logistic regression gives the probability.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,7 +25,7 @@ from scorewise.functions import time as tf
 from scorewise.operators.joins import join_customer_attributes
 from scorewise.operators.preprocessing import MedianImputer, ModeImputer, OneHotCoder, ZScoreScaler
 from scorewise.operators.scoring import positive_probability
-from scorewise.plans.store import model_store, table_exists
+from scorewise.plans.store import load_pipeline, model_store, table_exists
 from scorewise.plans.training import labelled_customers
 from scorewise.sources.tables import read_table, read_transactions
 
@@ -88,10 +89,17 @@ def ensure_raw_pipeline(spark: SparkSession, tx: DataFrame) -> str:
         rows.unpersist()
         raw_feature_pipeline(n).fit(train).write().overwrite().save(path)
         train.unpersist()
-        spark.createDataFrame([(n,)], "n_train bigint").write.mode("overwrite").parquet(f"{store}/raw_pipeline_saved")
+        spark.createDataFrame([(n, uuid.uuid4().hex)], "n_train bigint, version string") \
+            .write.mode("overwrite").parquet(f"{store}/raw_pipeline_saved")
     return path
 
 
+def load_raw_pipeline(spark: SparkSession, tx: DataFrame) -> PipelineModel:
+    path = ensure_raw_pipeline(spark, tx)
+    version = spark.read.parquet(f"{model_store(spark, tx)}/raw_pipeline_saved").first()["version"]
+    return load_pipeline(path, version)
+
+
 def score_feature_records(model: PipelineModel, records: DataFrame) -> DataFrame:
     """record_id, risk_probability, credit_score, is_high_risk, error (NULL when scored)."""
     scored = model.transform(_as_features(records))
@@ -107,5 +115,5 @@ def score_feature_records(model: PipelineModel, records: DataFrame) -> DataFrame
 def score_raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability, credit score and high-risk flag for every raw feature record."""
     tx = read_transactions(spark, data_dir)
-    model = PipelineModel.load(ensure_raw_pipeline(spark, tx))
+    model = load_raw_pipeline(spark, tx)
     return score_feature_records(model, read_table(spark, data_dir, "feature_records"))

@@ -7,6 +7,7 @@ so these jobs scale with the number of requests, not with the model.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,10 +50,14 @@ def score_rfm_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = read_transactions(spark, data_dir)
     requests = read_requests(spark, data_dir)
     model, name, version = tr.load_winner(spark, tr.ensure_models(spark, tx))
-    firsts = rq.first_arrival(requests)
     out = output_dir(spark, "score_rfm_requests", requests, tx)
-    rq.rejected_requests(firsts).write.mode("overwrite").parquet(f"{out}/rejected")
-    score_valid_requests(firsts, model, name, version).write.mode("overwrite").parquet(f"{out}/scored")
+    # Deduplicated and validated once, then routed to the two sinks.
+    firsts = rq.with_validation(rq.first_arrival(requests)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rq.rejected_requests(firsts).write.mode("overwrite").parquet(f"{out}/rejected")
+        score_valid_requests(firsts, model, name, version).write.mode("overwrite").parquet(f"{out}/scored")
+    finally:
+        firsts.unpersist()
     return spark.read.parquet(f"{out}/scored").select(*SCORE_COLUMNS)
 
 
@@ -78,7 +83,7 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base value and per-feature tree SHAP contributions of the forest's high-risk probability."""
     tx = read_transactions(spark, data_dir)
     store = tr.ensure_models(spark, tx)
-    model = PipelineModel.load(f"{store}/{tr.FOREST}")
+    model = tr.load_candidate(spark, store, tr.FOREST)
     nodes = explain.load_forest_nodes(spark, forest_stage_path(store, tr.FOREST, model))
     forest = model.stages[-1]
     leaf = explain.leaf_table_from_nodes(nodes, len(tr.RFM), forest.getNumTrees, classification=True)
@@ -119,7 +124,7 @@ def credit_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk probability, credit score, category and loan amount for each valid decision request."""
     tx = read_transactions(spark, data_dir)
     spec = _spec(spark, data_dir)
-    risk, amount = wm.load_wide_models(wm.ensure_wide_models(spark, tx, spec))
+    risk, amount = wm.load_wide_models(spark, wm.ensure_wide_models(spark, tx, spec))
     requests = read_table(spark, data_dir, "decision_requests")
     firsts = rq.first_arrival(requests)
     decisions, invalid = decide_requests(firsts, [n for n, *_ in spec], risk, amount)
@@ -135,7 +140,7 @@ def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = _spec(spark, data_dir)
     names = [n for n, *_ in spec]
     store = wm.ensure_wide_models(spark, tx, spec)
-    risk, amount = wm.load_wide_models(store)
+    risk, amount = wm.load_wide_models(spark, store)
     wide = feat.customer_wide_features(tx, spec)
     decided = decide(wide, risk, amount, ["CustomerId", *names])
 

@@ -33,7 +33,7 @@ from scorewise.operators import features as feat
 from scorewise.operators.preprocessing import MedianImputer, ZScoreScaler
 from scorewise.operators.scoring import positive_probability
 from scorewise.operators.split import stratified_split
-from scorewise.plans.store import model_store, read_or_build, table_exists
+from scorewise.plans.store import load_pipeline, model_store, read_or_build, table_exists
 from scorewise.session import workspace_path
 from scorewise.sources.tables import read_transactions
 
@@ -189,7 +189,16 @@ def load_winner(spark: SparkSession, store: str) -> tuple[PipelineModel, str, st
     if not table_exists(spark, f"{store}/winner"):
         raise FileNotFoundError(f"no saved risk model under {store}")
     w = spark.read.parquet(f"{store}/winner").first()
-    return PipelineModel.load(f"{store}/{w['model_name']}"), w["model_name"], w["model_version"]
+    model = load_pipeline(f"{store}/{w['model_name']}", w["run_id"])
+    return model, w["model_name"], w["model_version"]
+
+
+def load_candidate(spark: SparkSession, store: str, name: str) -> PipelineModel:
+    """A saved candidate pipeline (logistic_regression or random_forest) of the latest run."""
+    if not table_exists(spark, f"{store}/winner"):
+        raise FileNotFoundError(f"no saved risk model under {store}")
+    run_id = spark.read.parquet(f"{store}/winner").first()["run_id"]
+    return load_pipeline(f"{store}/{name}", run_id)
 
 
 # ---------------------------------------------------------------------------
@@ -244,7 +253,7 @@ def preprocess_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median fill and z-scaling fitted on train customers, applied to all."""
     tx = read_transactions(spark, data_dir)
     store = ensure_models(spark, tx)
-    model = PipelineModel.load(f"{store}/{LOGISTIC}")
+    model = load_candidate(spark, store, LOGISTIC)
     prep = PipelineModel(stages=model.stages[:2])
     split = split_customers(spark, tx, store)
     return prep.transform(split).select("CustomerId", "split", *SCALED)
@@ -254,7 +263,7 @@ def logistic_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the fitted logistic regression on the scaled RFM features."""
     tx = read_transactions(spark, data_dir)
     store = ensure_models(spark, tx)
-    lr = PipelineModel.load(f"{store}/{LOGISTIC}").stages[-1]
+    lr = load_candidate(spark, store, LOGISTIC).stages[-1]
     rows = [(f, float(c)) for f, c in zip(RFM, lr.coefficients.toArray())] + [("intercept", float(lr.intercept))]
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
@@ -271,7 +280,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked impurity importances of the fitted forest."""
     tx = read_transactions(spark, data_dir)
     store = ensure_models(spark, tx)
-    forest = PipelineModel.load(f"{store}/{FOREST}").stages[-1]
+    forest = load_candidate(spark, store, FOREST).stages[-1]
     imp = forest.featureImportances.toArray().tolist()
     ranked = sorted(zip(RFM, imp), key=lambda t: (-t[1], t[0]))
     rows = [(f, float(v), i + 1) for i, (f, v) in enumerate(ranked)]

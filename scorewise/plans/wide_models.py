@@ -14,6 +14,7 @@ forests are kept shallow enough for their explanations to be tabulated.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from scorewise.operators import features as feat
 from scorewise.operators.validation import amount_model_features
-from scorewise.plans.store import model_store, table_exists
+from scorewise.plans.store import load_pipeline, model_store, table_exists
 from scorewise.plans.training import labelled_customers
 
 WIDE_RISK = "wide_risk"
@@ -73,13 +74,18 @@ def ensure_wide_models(spark: SparkSession, tx: DataFrame, spec: list[tuple]) ->
     train.unpersist()
     risk_model.write().overwrite().save(f"{store}/{WIDE_RISK}")
     amount_model.write().overwrite().save(f"{store}/{WIDE_AMOUNT}")
-    spark.createDataFrame([(WIDE_RISK, WIDE_AMOUNT, AMOUNT_TARGET)], "risk string, amount string, target string") \
+    spark.createDataFrame([(WIDE_RISK, WIDE_AMOUNT, AMOUNT_TARGET, uuid.uuid4().hex)],
+                          "risk string, amount string, target string, version string") \
         .write.mode("overwrite").parquet(f"{store}/wide_saved")
     return store
 
 
-def load_wide_models(store: str) -> tuple[PipelineModel, PipelineModel]:
-    return PipelineModel.load(f"{store}/{WIDE_RISK}"), PipelineModel.load(f"{store}/{WIDE_AMOUNT}")
+def load_wide_models(spark: SparkSession, store: str) -> tuple[PipelineModel, PipelineModel]:
+    """The saved wide risk and loan-amount pipelines (loaded once per saved version)."""
+    if not table_exists(spark, f"{store}/wide_saved"):
+        raise FileNotFoundError(f"no saved wide models under {store}")
+    version = spark.read.parquet(f"{store}/wide_saved").first()["version"]
+    return load_pipeline(f"{store}/{WIDE_RISK}", version), load_pipeline(f"{store}/{WIDE_AMOUNT}", version)
 
 
 def loan_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +94,7 @@ def loan_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = read_transactions(spark, data_dir)
     spec = feat.feature_spec_rows(read_feature_spec(spark, data_dir))
     store = ensure_wide_models(spark, tx, spec)
-    _, amount = load_wide_models(store)
+    _, amount = load_wide_models(spark, store)
     forest = amount.stages[-1]
     names = amount_model_features([name for name, *_ in spec])
     imp = forest.featureImportances.toArray().tolist()

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from scorewise import schemas
 from scorewise.functions import numeric
 from scorewise.functions import time as tf
+from scorewise.sources.tables import spread_across_cores
 
 # Text that a CSV export uses for "no value".
 CSV_NULL_TOKENS = ("", "NA", "N/A", "null", "None")
@@ -69,11 +70,13 @@ class LoadReport:
 
 def load_transactions(spark: SparkSession, source_path: str, output_dir: str) -> LoadReport:
     """Write the typed table and the quarantine under ``output_dir`` and reconcile the counts."""
-    raw = read_transaction_export(spark, source_path)
+    source = read_transaction_export(spark, source_path)
+    # Parsing and writing are per-row work: a one-split export is spread over the cores first.
+    raw = spread_across_cores(source)
     typed_path, quarantine_path = f"{output_dir}/transactions", f"{output_dir}/quarantine"
     typed_transactions(raw).write.mode("overwrite").parquet(typed_path)
     quarantined_transactions(raw).write.mode("overwrite").parquet(quarantine_path)
-    n_in = raw.count()
+    n_in = source.count()
     n_typed = spark.read.parquet(typed_path).count()
     n_q = spark.read.parquet(quarantine_path).count()
     if n_in != n_typed + n_q:

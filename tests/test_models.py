@@ -161,3 +161,41 @@ def test_shap_values_add_up(spark, small_dir, trained):
     merged = shap.merge(probs[["CustomerId", "p"]], on="CustomerId")
     total = merged.base_value + merged.Recency_contrib + merged.Frequency_contrib + merged.Monetary_contrib
     assert np.allclose(total, merged.p, atol=1e-6)
+
+
+def test_score_all_customers_laws(spark, small_dir):
+    from scorewise.plans import features as feature_jobs
+    scored = scoring.score_all_customers(spark, small_dir).toPandas()
+    wide = feature_jobs.customer_wide_features(spark, small_dir).toPandas()
+    assert sorted(scored.CustomerId) == sorted(wide.CustomerId)
+    assert scored.CreditScore.between(300, 850).all()
+    assert ((scored.RiskCategory == "High Risk") == (scored.RiskProbability > 0.5)).all()
+    assert (scored[scored.RiskCategory == "High Risk"].OptimalLoanAmount == 0).all()
+    names = [c for c in wide.columns if c not in ("CustomerId", "FraudResult_max")]
+    assert scored.top_feature.isin(names).all()
+
+
+def test_raw_feature_scoring_laws(spark, small_dir):
+    from scorewise.plans import raw_scoring
+    out = raw_scoring.score_raw_features(spark, small_dir).toPandas()
+    ids = spark.read.parquet(f"{small_dir}/feature_records.parquet").select("record_id").toPandas()
+    assert sorted(out.record_id) == sorted(ids.record_id)
+    ok = out[out.error.isna()]
+    assert ok.credit_score.between(300, 850).all()
+    assert (ok.is_high_risk == (ok.credit_score < 575)).all()
+    assert out[out.error.notna()].risk_probability.isna().all()
+
+
+def test_raw_feature_pipeline_handles_unseen_and_missing(spark, small_dir):
+    from pyspark.ml import PipelineModel
+
+    from scorewise.plans import raw_scoring
+    from scorewise import schemas
+    path = raw_scoring.ensure_raw_pipeline(spark, read_transactions(spark, small_dir))
+    model = PipelineModel.load(path)
+    # Made-up records: nulls, an out-of-range hour and categories never seen in training.
+    rows = [(1, None, None, None, None, 99, 1, 7, 2025, "Web", "loans", " 2", "PRV-99"),
+            (2, None, 10.0, 3.0, 500.0, 12, 1, 7, 2025, None, None, None, None)]
+    recs = spark.createDataFrame([(r[0], None, *r[2:]) for r in rows], schemas.FEATURE_RECORDS)
+    out = raw_scoring.score_feature_records(model, recs).collect()
+    assert all(r.error is None and 0 <= r.risk_probability <= 1 for r in out)
