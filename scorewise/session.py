@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Batch jobs need no web UI; pass {"spark.ui.enabled": "true"} to get one.
+    "spark.ui.enabled": "false",
 }
 
 
