@@ -204,4 +204,17 @@ def feature_spec_rows(spec_df: DataFrame) -> list[tuple]:
             .orderBy("position").collect())
     if len(rows) > 10_000:
         raise ValueError("feature specification is unexpectedly large")
-    return [(r.feature, r.source_column, r.source_value, r.statistic) for r in rows]
+    return [(r.feature, r.source_column, _counted_value(r), r.statistic) for r in rows]
+
+
+def _counted_value(row) -> str | None:
+    """The value a count feature counts; a missing entry is read from the feature's name.
+
+    Count features are named ``<source_column>_<value>_sum``.
+    """
+    if row.statistic != "count_equal" or row.source_value is not None:
+        return row.source_value
+    prefix, suffix = f"{row.source_column}_", "_sum"
+    if row.feature.startswith(prefix) and row.feature.endswith(suffix):
+        return row.feature[len(prefix):-len(suffix)]
+    raise ValueError(f"count feature {row.feature!r} names no value to count")

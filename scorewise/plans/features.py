@@ -132,23 +132,23 @@ SELECT CustomerId,
        coalesce(sum(CAST("Value" AS DOUBLE)), 0.0) AS Total_Value,
        coalesce(avg(CAST("Value" AS DOUBLE)), 0.0) AS Value_mean,
        coalesce(avg(hour(ts AT TIME ZONE 'UTC')), 0.0) AS TransactionHour_mean,
-       CAST(count_if(ChannelId = 'ChannelId_1') AS DOUBLE) AS ChannelId_ChannelId_1_sum,
-       CAST(count_if(ChannelId = 'ChannelId_2') AS DOUBLE) AS ChannelId_ChannelId_2_sum,
-       CAST(count_if(ChannelId = 'ChannelId_3') AS DOUBLE) AS ChannelId_ChannelId_3_sum,
-       CAST(count_if(ChannelId = 'ChannelId_5') AS DOUBLE) AS ChannelId_ChannelId_5_sum,
-       CAST(count_if(ProductCategory = 'airtime') AS DOUBLE) AS ProductCategory_airtime_sum,
-       CAST(count_if(ProductCategory = 'data_bundles') AS DOUBLE) AS ProductCategory_data_bundles_sum,
-       CAST(count_if(ProductCategory = 'financial_services') AS DOUBLE) AS ProductCategory_financial_services_sum,
-       CAST(count_if(ProductCategory = 'movies') AS DOUBLE) AS ProductCategory_movies_sum,
-       CAST(count_if(ProductCategory = 'other') AS DOUBLE) AS ProductCategory_other_sum,
-       CAST(count_if(ProductCategory = 'ticket') AS DOUBLE) AS ProductCategory_ticket_sum,
-       CAST(count_if(ProductCategory = 'transport') AS DOUBLE) AS ProductCategory_transport_sum,
-       CAST(count_if(ProductCategory = 'tv') AS DOUBLE) AS ProductCategory_tv_sum,
-       CAST(count_if(ProductCategory = 'utility_bill') AS DOUBLE) AS ProductCategory_utility_bill_sum,
-       CAST(count_if(CAST(PricingStrategy AS VARCHAR) = '0') AS DOUBLE) AS PricingStrategy_0_sum,
-       CAST(count_if(CAST(PricingStrategy AS VARCHAR) = '1') AS DOUBLE) AS PricingStrategy_1_sum,
-       CAST(count_if(CAST(PricingStrategy AS VARCHAR) = '2') AS DOUBLE) AS PricingStrategy_2_sum,
-       CAST(count_if(CAST(PricingStrategy AS VARCHAR) = '4') AS DOUBLE) AS PricingStrategy_4_sum,
+       CAST(sum(CASE WHEN ChannelId = 'ChannelId_1' THEN 1 ELSE 0 END) AS DOUBLE) AS ChannelId_ChannelId_1_sum,
+       CAST(sum(CASE WHEN ChannelId = 'ChannelId_2' THEN 1 ELSE 0 END) AS DOUBLE) AS ChannelId_ChannelId_2_sum,
+       CAST(sum(CASE WHEN ChannelId = 'ChannelId_3' THEN 1 ELSE 0 END) AS DOUBLE) AS ChannelId_ChannelId_3_sum,
+       CAST(sum(CASE WHEN ChannelId = 'ChannelId_5' THEN 1 ELSE 0 END) AS DOUBLE) AS ChannelId_ChannelId_5_sum,
+       CAST(sum(CASE WHEN ProductCategory = 'airtime' THEN 1 ELSE 0 END) AS DOUBLE) AS ProductCategory_airtime_sum,
+       CAST(sum(CASE WHEN ProductCategory = 'data_bundles' THEN 1 ELSE 0 END) AS DOUBLE) AS ProductCategory_data_bundles_sum,
+       CAST(sum(CASE WHEN ProductCategory = 'financial_services' THEN 1 ELSE 0 END) AS DOUBLE) AS ProductCategory_financial_services_sum,
+       CAST(sum(CASE WHEN ProductCategory = 'movies' THEN 1 ELSE 0 END) AS DOUBLE) AS ProductCategory_movies_sum,
+       CAST(sum(CASE WHEN ProductCategory = 'other' THEN 1 ELSE 0 END) AS DOUBLE) AS ProductCategory_other_sum,
+       CAST(sum(CASE WHEN ProductCategory = 'ticket' THEN 1 ELSE 0 END) AS DOUBLE) AS ProductCategory_ticket_sum,
+       CAST(sum(CASE WHEN ProductCategory = 'transport' THEN 1 ELSE 0 END) AS DOUBLE) AS ProductCategory_transport_sum,
+       CAST(sum(CASE WHEN ProductCategory = 'tv' THEN 1 ELSE 0 END) AS DOUBLE) AS ProductCategory_tv_sum,
+       CAST(sum(CASE WHEN ProductCategory = 'utility_bill' THEN 1 ELSE 0 END) AS DOUBLE) AS ProductCategory_utility_bill_sum,
+       CAST(sum(CASE WHEN CAST(PricingStrategy AS VARCHAR) = '0' THEN 1 ELSE 0 END) AS DOUBLE) AS PricingStrategy_0_sum,
+       CAST(sum(CASE WHEN CAST(PricingStrategy AS VARCHAR) = '1' THEN 1 ELSE 0 END) AS DOUBLE) AS PricingStrategy_1_sum,
+       CAST(sum(CASE WHEN CAST(PricingStrategy AS VARCHAR) = '2' THEN 1 ELSE 0 END) AS DOUBLE) AS PricingStrategy_2_sum,
+       CAST(sum(CASE WHEN CAST(PricingStrategy AS VARCHAR) = '4' THEN 1 ELSE 0 END) AS DOUBLE) AS PricingStrategy_4_sum,
        CAST(max(FraudResult) AS DOUBLE) AS FraudResult_max
 FROM (SELECT *, {AMOUNT_SQL} AS usable_amount, {EVENT_TIME_SQL} AS ts FROM transactions)
 WHERE CustomerId IS NOT NULL GROUP BY CustomerId

@@ -54,11 +54,14 @@ class CustomerRfmTable:
     BatchIds merged by version ``n``; ``commits`` gets one row per committed
     version.  A version is written completely before its commit row is
     appended, so a stop at any point leaves the last committed version intact,
-    and a rerun simply merges whatever batches are not yet recorded.
+    and a rerun simply merges whatever batches are not yet recorded.  One writer
+    merges at a time; it reads the committed version once and tracks it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self._version: int | None = None
+        self._anchor = None
 
     def _read(self, path: str) -> DataFrame | None:
         try:
@@ -67,10 +70,11 @@ class CustomerRfmTable:
             return None
 
     def version(self) -> int:
-        commits = self._read(f"{self.root}/commits")
-        if commits is None:
-            return 0
-        return commits.agg(F.max("version")).first()[0] or 0
+        """The last committed version (read once, then tracked by this writer)."""
+        if self._version is None:
+            commits = self._read(f"{self.root}/commits")
+            self._version = (commits.agg(F.max("version")).first()[0] or 0) if commits is not None else 0
+        return self._version
 
     def applied_batches(self) -> DataFrame:
         v = self.version()
@@ -88,9 +92,11 @@ class CustomerRfmTable:
         return df
 
     def anchor(self):
-        v = self.version()
-        df = self._read(f"{self.root}/v={v}/anchor") if v else None
-        return df.first()["latest"] if df is not None else None
+        if self._anchor is None:
+            v = self.version()
+            df = self._read(f"{self.root}/v={v}/anchor") if v else None
+            self._anchor = df.first()["latest"] if df is not None else None
+        return self._anchor
 
     def merge(self, rows: DataFrame) -> bool:
         """Merge the batches in ``rows`` that are not applied yet; False when there is nothing new."""
@@ -122,6 +128,7 @@ class CustomerRfmTable:
                 .parquet(f"{self.root}/v={nv}/anchor")
             new.select("BatchId").distinct().write.mode("overwrite").parquet(f"{self.root}/batches/v={nv}")
             self.spark.createDataFrame([(nv,)], "version int").write.mode("append").parquet(f"{self.root}/commits")
+            self._version, self._anchor = nv, latest
             return True
         finally:
             delta.unpersist()

@@ -107,10 +107,17 @@ def test_feature_jobs_match_sql(spark, medium_dir, compare_with_sql, name, sql,
     compare_with_sql(getattr(jobs, name)(spark, medium_dir), medium_dir, sql, keys=keys)
 
 
-@pytest.mark.parametrize("name,sql", [("rfm", jobs.RFM_SQL),
-                                      ("customer_profile", jobs.CUSTOMER_PROFILE_SQL)])
-def test_feature_jobs_on_odd_rows(spark, odd_dir, compare_with_sql, name, sql):
-    compare_with_sql(getattr(jobs, name)(spark, odd_dir), odd_dir, sql, keys=["CustomerId"])
+@pytest.mark.parametrize("name,sql,keys", [
+    ("parse_event_time", jobs.PARSE_EVENT_TIME_SQL, None),
+    ("rfm", jobs.RFM_SQL, ["CustomerId"]),
+    ("customer_aggregates", jobs.CUSTOMER_AGGREGATES_SQL, ["CustomerId"]),
+    ("customer_rfm_categories", jobs.CUSTOMER_RFM_CATEGORIES_SQL, ["CustomerId"]),
+    ("customer_profile", jobs.CUSTOMER_PROFILE_SQL, ["CustomerId"]),
+    ("calendar_features", jobs.CALENDAR_FEATURES_SQL, None),
+    ("customer_wide_features", jobs.CUSTOMER_WIDE_FEATURES_SQL, ["CustomerId"]),
+])
+def test_feature_jobs_on_odd_rows(spark, odd_dir, compare_with_sql, name, sql, keys):
+    compare_with_sql(getattr(jobs, name)(spark, odd_dir), odd_dir, sql, keys=keys)
 
 
 def test_rfm_categories_without_time_column_passes_through(spark):
