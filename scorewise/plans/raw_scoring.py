@@ -25,7 +25,7 @@ from scorewise.functions import time as tf
 from scorewise.operators.joins import join_customer_attributes
 from scorewise.operators.preprocessing import MedianImputer, ModeImputer, OneHotCoder, ZScoreScaler
 from scorewise.operators.scoring import positive_probability
-from scorewise.plans.store import load_pipeline, model_store, table_exists
+from scorewise.plans.store import load_pipeline, model_store, remember_pipeline, table_exists
 from scorewise.plans.training import labelled_customers
 from scorewise.sources.tables import read_table, read_transactions
 
@@ -87,9 +87,12 @@ def ensure_raw_pipeline(spark: SparkSession, tx: DataFrame) -> str:
         train = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
         train.count()
         rows.unpersist()
-        raw_feature_pipeline(n).fit(train).write().overwrite().save(path)
+        model = raw_feature_pipeline(n).fit(train)
+        model.write().overwrite().save(path)
         train.unpersist()
-        spark.createDataFrame([(n, uuid.uuid4().hex)], "n_train bigint, version string") \
+        version = uuid.uuid4().hex
+        remember_pipeline(path, version, model)
+        spark.createDataFrame([(n, version)], "n_train bigint, version string") \
             .write.mode("overwrite").parquet(f"{store}/raw_pipeline_saved")
     return path
 

@@ -33,7 +33,7 @@ from scorewise.operators import features as feat
 from scorewise.operators.preprocessing import MedianImputer, ZScoreScaler
 from scorewise.operators.scoring import positive_probability
 from scorewise.operators.split import stratified_split
-from scorewise.plans.store import load_pipeline, model_store, read_or_build, table_exists
+from scorewise.plans.store import load_pipeline, model_store, read_or_build, remember_pipeline, table_exists
 from scorewise.session import workspace_path
 from scorewise.sources.tables import read_transactions
 
@@ -149,6 +149,7 @@ def train_and_save(spark: SparkSession, tx: DataFrame, store: str) -> DataFrame:
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     for name, model in models.items():
         model.write().overwrite().save(f"{store}/{name}")
+        remember_pipeline(f"{store}/{name}", run_id, model)
     version = f"{store.rsplit('/', 1)[-1]}:{winner}"
     spark.createDataFrame([(winner, version, aucs[winner], run_id)],
                           "model_name string, model_version string, roc_auc double, run_id string") \

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from scorewise.operators import features as feat
 from scorewise.operators.validation import amount_model_features
-from scorewise.plans.store import load_pipeline, model_store, table_exists
+from scorewise.plans.store import load_pipeline, model_store, remember_pipeline, table_exists
 from scorewise.plans.training import labelled_customers
 
 WIDE_RISK = "wide_risk"
@@ -74,7 +74,10 @@ def ensure_wide_models(spark: SparkSession, tx: DataFrame, spec: list[tuple]) ->
     train.unpersist()
     risk_model.write().overwrite().save(f"{store}/{WIDE_RISK}")
     amount_model.write().overwrite().save(f"{store}/{WIDE_AMOUNT}")
-    spark.createDataFrame([(WIDE_RISK, WIDE_AMOUNT, AMOUNT_TARGET, uuid.uuid4().hex)],
+    version = uuid.uuid4().hex
+    remember_pipeline(f"{store}/{WIDE_RISK}", version, risk_model)
+    remember_pipeline(f"{store}/{WIDE_AMOUNT}", version, amount_model)
+    spark.createDataFrame([(WIDE_RISK, WIDE_AMOUNT, AMOUNT_TARGET, version)],
                           "risk string, amount string, target string, version string") \
         .write.mode("overwrite").parquet(f"{store}/wide_saved")
     return store
