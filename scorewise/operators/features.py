@@ -104,10 +104,22 @@ def customer_rollup(tx: DataFrame, measures: list[Column], with_recency: bool) -
     return per_customer.withColumn("Recency", tf.whole_days_between(F.col(_LAST), latest_valid_time(tx)))
 
 
-def rfm(tx: DataFrame) -> DataFrame:
-    """CustomerId, Recency (whole days to the data's latest time), Frequency, Monetary."""
-    return (customer_rollup(tx, _rfm_measures(), with_recency=True)
-            .select(CUSTOMER, "Recency", "Frequency", "Monetary"))
+def rfm(tx: DataFrame, as_of=None) -> DataFrame:
+    """CustomerId, Recency (whole days to the data's latest time), Frequency, Monetary.
+
+    With ``as_of`` (a datetime or timestamp text with an offset) the table is the
+    one that would have been computed at that instant: only rows with a valid
+    time at or before it count, and Recency is measured up to ``as_of``.
+    Snapshots of different days can then be compared.
+    """
+    if as_of is None:
+        return (customer_rollup(tx, _rfm_measures(), with_recency=True)
+                .select(CUSTOMER, "Recency", "Frequency", "Monetary"))
+    cut = F.lit(as_of).cast("timestamp")
+    seen = tx.where(tf.parse_event_time("TransactionStartTime") <= cut)
+    rolled = customer_rollup(seen, _rfm_measures(), with_recency=False)
+    return rolled.select(CUSTOMER, tf.whole_days_between(F.col(_LAST), cut).alias("Recency"),
+                         "Frequency", "Monetary")
 
 
 def customer_aggregates(tx: DataFrame) -> DataFrame:

@@ -123,3 +123,15 @@ def test_feature_jobs_on_odd_rows(spark, odd_dir, compare_with_sql, name, sql, k
 def test_rfm_categories_without_time_column_passes_through(spark):
     df = spark.createDataFrame([("C1", 1000.0), ("C1", 500.0)], "CustomerId string, Amount double")
     assert feat.customer_rfm_categories(df) is df
+
+
+def test_rfm_as_of_a_past_instant(spark):
+    tx = tx_rows(spark, [
+        ("T1", "C1", 10.0, 10, "2025-01-01T10:00:00Z"),
+        ("T2", "C1", 5.0, 5, "2025-01-05T10:00:00Z"),
+        ("T3", "C2", 7.0, 7, "2025-01-02T10:00:00Z"),
+        ("T4", "C3", 1.0, 1, None),
+    ])
+    got = {r.CustomerId: (r.Recency, r.Frequency, r.Monetary)
+           for r in feat.rfm(tx, as_of="2025-01-03T10:00:00Z").collect()}
+    assert got == {"C1": (2, 1, 10.0), "C2": (1, 1, 7.0)}
