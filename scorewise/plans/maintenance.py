@@ -103,7 +103,10 @@ class CustomerRfmTable:
         v = self.version()
         new = rows.join(self.applied_batches(), "BatchId", "left_anti")
         t = tf.parse_event_time("TransactionStartTime")
-        new = new.select("BatchId", "CustomerId", t.alias("_t"), numeric.nan_to_null("Amount").alias("_a"))
+        # The new rows feed both the customer delta and the batch record: keep the four
+        # narrow columns they need instead of reading and anti-joining the landing twice.
+        new = new.select("BatchId", "CustomerId", t.alias("_t"), numeric.nan_to_null("Amount").alias("_a")) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         # One row per customer of the new rows (NULL customer included, for the latest time).
         delta = (new.groupBy("CustomerId")
                  .agg(F.min("_t").alias("d_first"), F.max("_t").alias("d_last"),
@@ -132,6 +135,7 @@ class CustomerRfmTable:
             return True
         finally:
             delta.unpersist()
+            new.unpersist()
 
     def current(self) -> DataFrame:
         """The table with Recency = whole days from last_seen to the latest time of all merged rows."""
