@@ -138,3 +138,21 @@ def test_first_arrival_keeps_earliest_copy(spark):
 def test_decision_requests_match_sql(spark, request, compare_with_sql, name, sql, keys, which):
     data_dir = request.getfixturevalue(which)
     compare_with_sql(getattr(jobs, name)(spark, data_dir), data_dir, sql, keys=keys)
+
+
+def test_rejected_report_matches_plain_python(spark, medium_dir):
+    rows = duckdb.sql(f"SELECT request_id, received_at, client_id, endpoint, body "
+                      f"FROM '{medium_dir}/scoring_requests.parquet'").fetchall()
+    first = {}
+    for rid, at, client, ep, body in sorted(rows, key=lambda r: (r[0], r[1], r[3], r[4])):
+        first.setdefault(rid, (client, ep, body))
+    totals, counts = {}, {}
+    for client, ep, body in first.values():
+        totals[client] = totals.get(client, 0) + 1
+        for reason in python_validate(ep, body)[1]:
+            counts[(client, reason)] = counts.get((client, reason), 0) + 1
+    got = {(r.client_id, r.reason): (r.n_requests, r.share)
+           for r in jobs.rejected_request_report(spark, medium_dir).collect()}
+    assert set(got) == set(counts)
+    for k, n in counts.items():
+        assert got[k][0] == n and abs(got[k][1] - n / totals[k[0]]) < 1e-12
