@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorewise.llm.components import checkpointed, connected_components
-from scorewise.llm.words import SPACES, WordHasher, mix, shingles, small_batches
+from scorewise.llm.words import SPACES, WordHasher, distinct_sets, mix, shingles, small_batches
 
 #: A pair at similarity 0.8 agrees in at least one of 50 bands of 7 registers with probability 1 - 8e-6.
 BANDS, BAND_SIZE = 50, 7
@@ -61,15 +61,6 @@ def band_keys(signatures: np.ndarray, bands: int = BANDS, size: int = BAND_SIZE)
     return keys.view(np.int64)
 
 
-def distinct_sets(items: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct items of each row in ascending order, and their offsets."""
-    sets = []
-    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        row = np.sort(items[a:b])
-        sets.append(row[np.concatenate([[True], row[1:] != row[:-1]])] if b - a > 1 else row)
-    return (np.concatenate(sets) if sets else items[:0]), np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
-
-
 def _sign(shingle: int):
     def run(batches):
         hasher = WordHasher(SPACES)
