@@ -43,21 +43,38 @@ def segment_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*own, *probes)
 
 
+def named(value: Column, use) -> Column:
+    """use(value), where value is computed once however often use refers to it, also from inner lambdas."""
+    return F.transform(F.array(value), use)[0]
+
+
+def without_common_start(pair: Column) -> Column:
+    """A struct of texts a and b without the characters that both begin with, each in reversed order."""
+    a, b = pair["a"], pair["b"]
+
+    def longer(chars, step):  # halves the range in which the first difference may be
+        more = chars + step
+        same = (more <= F.least(F.length(a), F.length(b))) & (F.substring(a, F.lit(1), more) == F.substring(b, F.lit(1), more))
+        return F.when(same, more).otherwise(chars)
+
+    common = F.aggregate(F.array(*(F.lit(1 << k) for k in range(29, -1, -1))), F.lit(0), longer)
+    return named(common, lambda n: F.struct(*(F.reverse(F.substring(x, n + 1, F.length(x))).alias(k) for k, x in (("a", a), ("b", b)))))
+
+
 def edits_within(a: Column, b: Column, most: int) -> Column:
     """Whether a becomes b by at most so many insertions, deletions and substitutions of characters.
 
     A column of the distance matrix is kept as two bit vectors of differences between neighbours, of
-    which only a band of 2 * most + 1 diagonals is compared; each character of b takes one step. a and b
-    mustn't be empty. b may be longer or shorter than a.
+    which only a band of 2 * most + 1 diagonals is compared; each character of b takes one step. What
+    both begin and end with is left out before.
     """
     top = 40  # the band's highest bit; bits stay below the sign, so sums can't overflow
     mask = (1 << top + 1) - 1
-    a_chars, b_chars = F.split(a, ""), F.split(b, "")
-    n, m = F.length(a), F.length(b)
     flip = lambda x: x.bitwiseXOR(F.lit(mask))
 
-    def take(state, i):
-        vp, vn, char, match = state["vp"], state["vn"], F.get(b_chars, i), state["vn"]
+    def take(chars, state, i):
+        a_chars, n = chars["a"], chars["n"]
+        vp, vn, char, match = state["vp"], state["vn"], F.get(chars["b"], i), state["vn"]
         for j in range(2 * most + 1):  # get() gives null before the start of a and after its end
             match = match.bitwiseOR(F.when(F.get(a_chars, i + (most - j)) == char, F.lit(1 << top - j)).otherwise(F.lit(0).cast("long")))
         diagonal = (match.bitwiseAND(vp) + vp).bitwiseAND(F.lit(mask)).bitwiseXOR(vp).bitwiseOR(match)
@@ -71,10 +88,23 @@ def edits_within(a: Column, b: Column, most: int) -> Column:
             return F.struct(hn.bitwiseOR(flip(next_d.bitwiseOR(hp))).alias("vp"), next_d.bitwiseAND(hp).alias("vn"),
                             (state["distance"] + more).alias("distance"))
 
-        return F.transform(F.array(diagonal), turn)[0]  # the array gives a name to what is used often
+        # Beyond this distance the rest can't bring it back, so that texts with many differences cost little.
+        return F.when(state["distance"] > chars["hopeless"], state).otherwise(named(diagonal, turn))
+
+
+    def distance(pair):
+        chars = F.struct(F.split(pair["a"], "").alias("a"), F.split(pair["b"], "").alias("b"), F.length(pair["a"]).alias("n"),
+                         (F.length(pair["b"]) - F.length(pair["a"]) + 2 * most).alias("hopeless"))
+        start = F.struct(F.lit(mask ^ ((1 << top - most) - 1)).alias("vp"), F.lit(0).cast("long").alias("vn"), F.least(F.lit(most), F.length(pair["a"])).alias("distance"))
+        return named(chars, lambda chars: F.aggregate(F.sequence(F.lit(0), F.size(chars["b"]) - 1), start,
+                                                      lambda state, i: take(chars, state, i), lambda state: state["distance"]))
+
+    def close(pair):
+        n, m = F.length(pair["a"]), F.length(pair["b"])
+        return F.when(F.abs(n - m) > most, False).when(F.greatest(n, m) <= most, True).when(F.least(n, m) == 0, False).otherwise(distance(pair) <= most)
 
-    start = F.struct(F.lit(mask ^ ((1 << top - most) - 1)).alias("vp"), F.lit(0).cast("long").alias("vn"), F.lit(most).alias("distance"))
-    return (F.abs(n - m) <= most) & (F.aggregate(F.sequence(F.lit(0), m - 1), start, take, lambda s: s["distance"]) <= most)
+    texts = F.struct(a.alias("a"), b.alias("b"))
+    return named(named(named(texts, without_common_start), without_common_start), close)
 
 
 def _sent_if_short(table: DataFrame) -> DataFrame:
@@ -92,11 +122,11 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     """
     lines = (documents.where(F.col(id_column).isNotNull())
              .select(F.col(id_column).alias("id"), F.posexplode(F.split(F.col(text_column).cast("string"), "\n")).alias("pos", "line"))
-             .withColumn("line", F.btrim("line", F.lit(" \t\r"))).where(F.length("line") >= least_chars)
+             .withColumn("line", F.btrim("line", F.lit(" \t\r"))).withColumn("chars", F.length("line")).where(F.col("chars") >= least_chars)
              .withColumn("mark", F.xxhash64("line")))
     distinct = checkpointed(lines.groupBy("mark").agg(
         F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"),
-        F.any_value(segment_keys(F.col("line"), F.length("line"), edits)).alias("keys")))
+        F.any_value(segment_keys(F.col("line"), F.col("chars"), edits)).alias("keys")))
 
     entries = distinct.select("mark", F.posexplode("keys").alias("slot", "key"))
     own = entries.where(F.col("slot") <= edits).select("key", F.col("mark").alias("other"))
@@ -105,13 +135,13 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     wanted = checkpointed(distinct.join(pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct(), "mark")
                           .select("mark", "first", "first.id", "first.pos"))
     letters = [(F.length("line") - F.length(F.translate("line", c, ""))).alias(c) for c in COUNTED]
-    texts = lines.join(_sent_if_short(wanted), ["mark", "id", "pos"]).dropDuplicates(["mark"]).select(
-        "mark", F.struct("mark", "first", "line", F.struct(*letters).alias("letters")).alias("is"))
+    texts = checkpointed(lines.join(_sent_if_short(wanted), ["mark", "id", "pos"]).dropDuplicates(["mark"]).select("mark", "first", "line"))
+    texts = texts.select("mark", F.struct("first", "line", F.struct(*letters).alias("letters")).alias("is"))
     both = (pairs.join(texts.select(F.col("mark").alias("a"), F.col("is").alias("x")), "a")
             .join(texts.select(F.col("mark").alias("b"), F.col("is").alias("y")), "b"))
     # An edit changes the numbers of at most two letters by one.
     apart = sum((F.abs(F.col(f"x.letters.{c}") - F.col(f"y.letters.{c}")) for c in COUNTED), F.lit(0))
-    similar = both.where(apart <= 2 * edits).where(edits_within(F.col("x.line"), F.col("y.line"), edits))
+    similar = checkpointed(both.where(apart <= 2 * edits).select("a", "b", "x", "y")).where(edits_within(F.col("x.line"), F.col("y.line"), edits))
     later = similar.select(F.when(F.col("x.first") < F.col("y.first"), F.col("b")).otherwise(F.col("a")).alias("mark")).distinct()
 
     repeated = checkpointed(distinct.join(later.withColumn("near", F.lit(True)), "mark", "left").where("n > 1 or near")

@@ -10,8 +10,8 @@ from scorewise.llm.lines import edits_within, repeated_lines, without_repeated_l
 def _edited(rng, text, times, letters):
     chars = list(text)
     for _ in range(times):
-        k = rng.randrange(len(chars))
-        chars[k:k + 1] = rng.choice([[], [rng.choice(letters)], [chars[k], rng.choice(letters)]])
+        k = rng.randrange(len(chars) + 1)
+        chars[k:k + 1] = rng.choice([[], [rng.choice(letters)], chars[k:k + 1] + [rng.choice(letters)]])
     return "".join(chars)
 
 
@@ -28,7 +28,7 @@ def test_edit_distance_equals_levenshtein(spark):
     rng = random.Random(1)
     rows = []
     for _ in range(1500):
-        a = "".join(rng.choice("abé") for _ in range(rng.randint(8, 30)))
+        a = "".join(rng.choice("abé") for _ in range(rng.randint(1, 30)))
         rows.append((a, _edited(rng, a, rng.randint(0, 5), "abé") or "a"))
     pairs = spark.createDataFrame(rows, "a string, b string")
     for most in (1, 2, 3):
