@@ -351,9 +351,8 @@ def approx_amount_quantiles(df: DataFrame, probs: Sequence[float] = APPROX_PERCE
 
 
 def approx_distinct_customers(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per category and overall."""
-    cust = df.where(F.col("CustomerId").isNotNull())
-    per = (cust.rollup("ProductCategory")
+    """HyperLogLog++ estimate of distinct customers per category and overall; missing ones don't count."""
+    per = (df.rollup("ProductCategory")
            .agg(F.approx_count_distinct("CustomerId", rsd).cast("double").alias("n_customers_estimate"),
                 F.grouping("ProductCategory").alias("_total")))
     # Rows of a NULL category count only towards the whole-table row.

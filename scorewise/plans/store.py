@@ -64,11 +64,3 @@ def load_pipeline(path: str, version: str) -> PipelineModel:
         while len(_LOADED) > _LOADED_MAX:
             _LOADED.popitem(last=False)
     return model
-
-
-def remember_pipeline(path: str, version: str, model: PipelineModel) -> None:
-    """Register a pipeline that was just saved, so jobs in this process need not reload it."""
-    with _LOADED_LOCK:
-        _LOADED[(path, version)] = model
-        while len(_LOADED) > _LOADED_MAX:
-            _LOADED.popitem(last=False)

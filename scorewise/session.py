@@ -15,6 +15,7 @@ There is deliberately no fallback to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,15 +62,29 @@ def workspace_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([workspace(spark), *[p.strip("/") for p in parts]])
 
 
+def file_system(spark: SparkSession, path: str, encoded: bool = False):
+    """The Hadoop file system of a path, and the path in its form; encoded paths are URIs."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(spark.sparkContext._jvm.java.net.URI(path)) if encoded else hadoop.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def fingerprint(df: DataFrame, *extra: str) -> str:
-    """A short identity for an input: its files plus any extra labels.
+    """A short identity for an input: its files with length and modification time, plus any extra labels.
 
     Models and derived tables are stored under this identity so that a job can
-    reuse what an earlier job built from the same input.
+    reuse what an earlier job built from the same input, and a table that was
+    overwritten in place counts as another input.
     """
     h = hashlib.sha1()
-    for f in sorted(df.inputFiles()):
-        h.update(f.encode())
+    files = sorted(df.inputFiles())
+    states = {}
+    for folder in {f.rsplit("/", 1)[0] for f in files}:
+        fs, path = file_system(df.sparkSession, folder, encoded=True)
+        states |= {(folder, s.getPath().getName()): (s.getLen(), s.getModificationTime()) for s in fs.listStatus(path)}
+    for f in files:
+        folder, name = f.rsplit("/", 1)
+        h.update(f"{f} {states.get((folder, unquote(name)))}".encode())
     for e in extra:
         h.update(str(e).encode())
     return h.hexdigest()[:16]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewise import schemas
+from scorewise.session import file_system
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +21,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """(folder, file name pattern) from which a table's files are read as a stream.
+
+    A table that is a folder of part files is streamed as that folder, one that is a single file by its
+    name in the data folder.
+    """
+    fs, path = file_system(spark, table_path(data_dir, name))
+    return (table_path(data_dir, name), None) if fs.getFileStatus(path).isDirectory() else (data_dir, f"{name}.parquet")
+
+
 def spread_across_cores(df: DataFrame) -> DataFrame:
     """Spread an input that arrives as fewer splits than the session has cores.
 
