@@ -21,7 +21,7 @@ from scorewise.operators.scoring import portfolio_risk_count as count_high_risk
 from scorewise.operators.scoring import positive_probability, score_records
 from scorewise.plans import training as tr
 from scorewise.plans import wide_models as wm
-from scorewise.plans.store import OUTPUT_GENERATION
+from scorewise.plans.store import OUTPUT_GENERATION, model_store
 from scorewise.session import fingerprint, workspace_path
 from scorewise.sources.tables import read_feature_spec, read_requests, read_table, read_transactions
 
@@ -46,10 +46,13 @@ def score_valid_requests(requests: DataFrame, model: PipelineModel, name: str, v
 
 
 def score_rfm_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each record of valid scoring requests (first arrival per request id) with the saved winner."""
+    """Score each record of valid scoring requests (first arrival per request id) with the saved winner.
+
+    Raises FileNotFoundError if no model was trained on the transactions yet.
+    """
     tx = read_transactions(spark, data_dir)
     requests = read_requests(spark, data_dir)
-    model, name, version = tr.load_winner(spark, tr.ensure_models(spark, tx))
+    model, name, version = tr.load_winner(spark, model_store(spark, tx))
     out = output_dir(spark, "score_rfm_requests", requests, tx)
     # Deduplicated and validated once, then routed to the two sinks.
     firsts = rq.with_validation(rq.first_arrival(requests)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -61,6 +64,12 @@ def score_rfm_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scored").select(*SCORE_COLUMNS)
 
 
+def train_and_score_rfm_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the risk models if none are saved for these transactions, then score the requests with the winner."""
+    tr.ensure_models(spark, read_transactions(spark, data_dir))
+    return score_rfm_requests(spark, data_dir)
+
+
 def portfolio_risk_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers the saved winner scores as high risk."""
     tx = read_transactions(spark, data_dir)

@@ -64,3 +64,11 @@ def test_profiles_report_stored_columns_and_every_category(spark, small_dir, tmp
         assert job(spark, str(tmp_path)).where("column_name = 'Region'").count() == 1
     rows = spark.createDataFrame([("a", "x"), (None, "y")], "CustomerId string, ProductCategory string")
     assert {r[0]: r[1] for r in profiling.approx_distinct_customers(rows).collect()} == {"x": 1.0, "y": 0.0, None: 1.0}
+
+
+def test_scoring_needs_a_saved_model(spark, small_dir, tmp_path):
+    for name in ("transactions", "scoring_requests"):
+        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+    with pytest.raises(FileNotFoundError):
+        scoring.score_rfm_requests(spark, str(tmp_path))
+    assert scoring.train_and_score_rfm_requests(spark, str(tmp_path)).count() > 0
