@@ -2,10 +2,10 @@
 
 Exact ROC work needs, for every distinct score, how many positives and
 negatives score at or above it.  A single global window would put all scores
-in one task, so scores are first placed in order-preserving buckets
-(:func:`scorewise.operators.quantiles.order_bucket`); a small window over the
-bucket totals gives each bucket's offset, and the running sums inside a bucket
-are windows partitioned by bucket.
+in one task, so scores are first cut into ranges with about equally many
+distinct scores, wherever they crowd; a small window over the range totals
+gives each range's offset, and the running sums inside a range are windows
+partitioned by range.
 """
 
 from __future__ import annotations
@@ -14,7 +14,18 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewise.operators.quantiles import order_bucket
+#: Ranges of scores that are ranked apart, and the accuracy of their edges.
+RANGES, EDGE_ACCURACY = 2_000, 200_000
+
+
+def _with_range(df: DataFrame, value: str, ranges: int, accuracy: int) -> DataFrame:
+    """Adds _r, the number of one of at most so many ranges with about equally many rows; NaN is in the last.
+
+    The edges are the only values read on the driver.
+    """
+    edges = df.agg(F.percentile_approx(value, [i / ranges for i in range(1, ranges)], accuracy).alias("e")).first()["e"] or []
+    splits = sorted({float("-inf"), 0.0, float("inf"), *(e for e in edges if e == e)})  # three at least are needed
+    return Bucketizer(splits=splits, inputCol=value, outputCol="_r", handleInvalid="keep").transform(df)
 
 
 def _score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
@@ -26,16 +37,16 @@ def _score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
 
 def _with_counts_above(counts: DataFrame) -> DataFrame:
     """Adds _pos_ge / _neg_ge (score >= s) and totals _P, _N to per-score counts."""
-    c = counts.withColumn("_bk", order_bucket(F.col("_s")))
-    per_bucket = c.groupBy("_bk").agg(F.sum("_pos").alias("_bp"), F.sum("_neg").alias("_bn"))
-    # One row per occupied bucket; bounded by the bucket scheme, not by the data size.
-    down = Window.orderBy(F.desc("_bk")).rowsBetween(Window.unboundedPreceding, -1)
+    c = _with_range(counts, "_s", RANGES, EDGE_ACCURACY)
+    per_range = c.groupBy("_r").agg(F.sum("_pos").alias("_bp"), F.sum("_neg").alias("_bn"))
+    # At most RANGES + 1 rows.
+    down = Window.orderBy(F.desc("_r")).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy()
-    offsets = (per_bucket.withColumn("_op", F.coalesce(F.sum("_bp").over(down), F.lit(0)))
+    offsets = (per_range.withColumn("_op", F.coalesce(F.sum("_bp").over(down), F.lit(0)))
                .withColumn("_on", F.coalesce(F.sum("_bn").over(down), F.lit(0)))
                .withColumn("_P", F.sum("_bp").over(whole)).withColumn("_N", F.sum("_bn").over(whole)))
-    inside = Window.partitionBy("_bk").orderBy(F.desc("_s")).rowsBetween(Window.unboundedPreceding, 0)
-    return (c.join(F.broadcast(offsets), "_bk")
+    inside = Window.partitionBy("_r").orderBy(F.desc("_s")).rowsBetween(Window.unboundedPreceding, 0)
+    return (c.join(F.broadcast(offsets), "_r")
             .withColumn("_pos_ge", F.col("_op") + F.sum("_pos").over(inside))
             .withColumn("_neg_ge", F.col("_on") + F.sum("_neg").over(inside)))
 
@@ -47,11 +58,12 @@ def roc_curve(df: DataFrame, score: str, label: str) -> DataFrame:
     """
     pts = _with_counts_above(_score_counts(df, score, label))
     pts = pts.where((F.col("_P") > 0) & (F.col("_N") > 0))
-    curve = pts.select(F.col("_s").alias("threshold"), (F.col("_neg_ge") / F.col("_N")).alias("fpr"),
-                       (F.col("_pos_ge") / F.col("_P")).alias("tpr"))
-    origin = pts.limit(1).select(F.lit(None).cast("double").alias("threshold"),
-                                 F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    return origin.unionByName(curve)
+    point = lambda threshold, fpr, tpr: F.struct(threshold.alias("threshold"), fpr.alias("fpr"), tpr.alias("tpr"))
+    here = point(F.col("_s"), F.col("_neg_ge") / F.col("_N"), F.col("_pos_ge") / F.col("_P"))
+    start = point(F.lit(None).cast("double"), F.lit(0.0), F.lit(0.0))
+    # Only the highest score has no other rows at or above it; the curve starts before it.
+    highest = (F.col("_pos_ge") == F.col("_pos")) & (F.col("_neg_ge") == F.col("_neg"))
+    return pts.select(F.inline(F.when(highest, F.array(start, here)).otherwise(F.array(here))))
 
 
 def roc_auc(df: DataFrame, score: str, label: str) -> DataFrame:
@@ -70,15 +82,11 @@ def approx_roc_auc(df: DataFrame, score: str, label: str, ranges: int = 1000, ac
     """n_pos, n_neg and an AUC estimate from scores grouped into at most ``ranges`` quantile ranges.
 
     Pairs inside one range count as ties; with equal-frequency ranges the error
-    is at most about 1 / ranges.  The range edges (at most ``ranges`` numbers)
-    are the only values read on the driver.
+    is at most about 1 / ranges.
     """
     s = F.col(score).cast("double")
     rows = df.where(s.isNotNull() & F.col(label).isin(0, 1)).select(s.alias("_s"), F.col(label).alias("_y"))
-    probs = [i / ranges for i in range(1, ranges)]
-    edges = rows.agg(F.percentile_approx("_s", probs, accuracy).alias("e")).first()["e"] or []
-    splits = [float("-inf")] + sorted(set(edges)) + [float("inf")]
-    binned = Bucketizer(splits=splits, inputCol="_s", outputCol="_r").transform(rows)
+    binned = _with_range(rows, "_s", ranges, accuracy)
     per = binned.groupBy("_r").agg(F.count_if(F.col("_y") == 1).alias("_pos"),
                                    F.count_if(F.col("_y") == 0).alias("_neg"))
     # At most ``ranges`` rows: ranking them in one partition is bounded.

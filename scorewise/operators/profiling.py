@@ -218,8 +218,8 @@ _KERNEL_REACH = 39.0
 def kde(values: DataFrame, points: int = 200, bins: int = 50) -> DataFrame:
     """Gaussian density of ``_x`` on ``points`` grid points, also scaled to histogram counts.
 
-    Bandwidth is Scott's rule, ``s * n^(-1/5)``.  Each value adds its kernel to
-    the grid points within reach (beyond it the kernel is exactly 0 in double
+    Bandwidth is Scott's rule, ``s * n^(-1/5)``.  Each distinct value adds
+    its kernel, times its number of rows, to the grid points within reach (beyond it the kernel is exactly 0 in double
     precision); the per-point sums are combined map-side before the shuffle.
     Fewer than 2 values, or all equal: no rows.
     """
@@ -234,9 +234,10 @@ def kde(values: DataFrame, points: int = 200, bins: int = 50) -> DataFrame:
     n, h, lo, hi, step = s["n"], s["h"], s["lo"], s["hi"], s["step"]
     k_from = F.greatest(F.ceil((x - h * _KERNEL_REACH - lo) / step), F.lit(0)).cast("int")
     k_to = F.least(F.floor((x + h * _KERNEL_REACH - lo) / step), F.lit(points - 1)).cast("int")
-    near = values.select(x, F.explode(F.sequence(k_from, k_to)).alias("point")).where(h > 0)
+    distinct = values.where(x.isNotNull()).groupBy("_x").agg(F.count(F.lit(1)).alias("_w"))
+    near = distinct.select(x, "_w", F.explode(F.sequence(k_from, k_to)).alias("point")).where(h > 0)
     t = lo + F.col("point") * step
-    sums = near.groupBy("point").agg(F.sum(F.exp(-F.pow((t - x) / h, 2) / 2.0)).alias("_k"))
+    sums = near.groupBy("point").agg(F.sum(F.col("_w") * F.exp(-F.pow((t - x) / h, 2) / 2.0)).alias("_k"))
     grid = spark.range(points).select(F.col("id").cast("int").alias("point"))
     norm = F.lit(1.0) / (n * h * F.lit(math.sqrt(2.0 * math.pi)))
     out = grid.join(sums, "point", "left").where(n.isNotNull())
@@ -300,21 +301,21 @@ def sign_split(df: DataFrame, category: str = "financial_services") -> DataFrame
 def preview_rows(df: DataFrame, n: int = 5, key: str = "TransactionId") -> DataFrame:
     """All rows of the ``n`` smallest distinct keys; independent of file order.
 
-    The smallest keys come from a top-k (each task keeps its own k smallest, no
-    shuffle of all keys); k grows only if repeated keys crowd out distinct ones.
-    The preview is then a range filter on the key, which Parquet statistics can
-    use to skip row groups.
+    The smallest keys come from a top-k (each task keeps its own k smallest, no shuffle of all keys).
+    Where repeated keys crowd out distinct ones, the next top-k starts after the largest key found, so
+    the driver never holds more than k of them at once. The preview is then a range filter on the
+    key, which Parquet statistics can use to skip row groups.
     """
-    k = 4 * n
-    while True:
-        ids = [r[0] for r in df.select(key).where(F.col(key).isNotNull()).orderBy(key).limit(k).collect()]
-        smallest = sorted(set(ids))[:n]
-        if len(smallest) >= n or len(ids) < k:
+    smallest, keys = [], df.select(key).where(F.col(key).isNotNull())
+    while len(smallest) < n:
+        rest = keys.where(F.col(key) > F.lit(smallest[-1])) if smallest else keys
+        found = list(dict.fromkeys(r[0] for r in rest.orderBy(key).limit(4 * n).collect()))
+        if not found:
             break
-        k *= 4
+        smallest += found
     if not smallest:
         return df.limit(0)
-    return df.where(F.col(key) <= F.lit(smallest[-1]))
+    return df.where(F.col(key) <= F.lit(smallest[:n][-1]))
 
 
 def hourly_activity_profile(df: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import hashlib
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from scorewise.operators import features as feat
 from scorewise.plans import training as tr
 from scorewise.plans.store import OUTPUT_GENERATION
 from scorewise.session import fingerprint, workspace_path
-from scorewise.sources.tables import read_transactions
+from scorewise.sources.tables import read_transactions, transactions_path
 
 # ---------------------------------------------------------------------------
 # Processed customer table
@@ -49,123 +51,69 @@ def export_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 class CustomerRfmTable:
     """A customer RFM table kept current by merging transaction batches as they land.
 
-    Layout under ``root``: ``v=<n>/customers`` and ``v=<n>/anchor`` hold version
-    ``n`` of the table and of the latest time seen; ``batches/v=<n>`` lists the
-    BatchIds merged by version ``n``; ``commits`` gets one row per committed
-    version.  A version is written completely before its commit row is
-    appended, so a stop at any point leaves the last committed version intact,
-    and a rerun simply merges whatever batches are not yet recorded.  One writer
-    merges at a time; it reads the committed version once and tracks it.
+    Layout under ``root``: each merge adds ``batches/merge=<id>``, the BatchIds it applies, and
+    ``customers/merge=<id>``, what those batches hold of each customer: first and last time, rows and
+    amount.  These values combine by minimum, maximum and sum, so readers fold them by CustomerId and no
+    merge rewrites customers that it doesn't touch.  A merge counts once its id is in ``commits``, written
+    last: after a stop at any point, a rerun merges the batches of which no committed merge knows.
+    One writer merges at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self._version: int | None = None
-        self._anchor = None
 
-    def _read(self, path: str) -> DataFrame | None:
+    def _committed(self, name: str, schema: str) -> DataFrame:
+        """The rows of all committed merges in one of the table's two folders."""
         try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
-    def version(self) -> int:
-        """The last committed version (read once, then tracked by this writer)."""
-        if self._version is None:
-            commits = self._read(f"{self.root}/commits")
-            self._version = (commits.agg(F.max("version")).first()[0] or 0) if commits is not None else 0
-        return self._version
-
-    def applied_batches(self) -> DataFrame:
-        v = self.version()
-        batches = self._read(f"{self.root}/batches") if v else None
-        if batches is None:
-            return self.spark.createDataFrame([], "BatchId string")
-        return batches.where(F.col("v") <= v).select("BatchId")
-
-    def customers(self) -> DataFrame:
-        v = self.version()
-        df = self._read(f"{self.root}/v={v}/customers") if v else None
-        if df is None:
-            return self.spark.createDataFrame(
-                [], "CustomerId string, first_seen timestamp, last_seen timestamp, Frequency bigint, Monetary double")
-        return df
-
-    def anchor(self):
-        if self._anchor is None:
-            v = self.version()
-            df = self._read(f"{self.root}/v={v}/anchor") if v else None
-            self._anchor = df.first()["latest"] if df is not None else None
-        return self._anchor
+            commits = self.spark.read.schema("merge string").parquet(f"{self.root}/commits")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(f"{schema}, merge string").parquet(f"{self.root}/{name}")
+        # One short row per merge.
+        return rows.join(F.broadcast(commits), "merge", "left_semi").drop("merge")
 
     def merge(self, rows: DataFrame) -> bool:
-        """Merge the batches in ``rows`` that are not applied yet; False when there is nothing new."""
-        v = self.version()
-        new = rows.join(self.applied_batches(), "BatchId", "left_anti")
+        """Merge the batches in ``rows`` that are not applied yet; False when there is nothing new.
+
+        Rows without a BatchId are one batch.
+        """
+        applied = self._committed("batches", "BatchId string")
+        new = rows.select("BatchId").join(applied, rows["BatchId"].eqNullSafe(applied["BatchId"]), "left_anti")
+        if new.isEmpty():
+            return False
+        merge = uuid.uuid4().hex
+        batches = f"{self.root}/batches/merge={merge}"
+        new.distinct().write.parquet(batches)
+        listed = self.spark.read.schema("BatchId string").parquet(batches)
         t = tf.parse_event_time("TransactionStartTime")
-        # The new rows feed both the customer delta and the batch record: keep the four
-        # narrow columns they need instead of reading and anti-joining the landing twice.
-        new = new.select("BatchId", "CustomerId", t.alias("_t"), numeric.nan_to_null("Amount").alias("_a")) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        # One row per customer of the new rows (NULL customer included, for the latest time).
-        delta = (new.groupBy("CustomerId")
-                 .agg(F.min("_t").alias("d_first"), F.max("_t").alias("d_last"),
-                      F.count(F.lit(1)).alias("d_freq"), F.sum("_a").alias("d_mon"))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        try:
-            summary = delta.agg(F.count(F.lit(1)).alias("n"), F.max("d_last").alias("latest")).first()
-            if summary["n"] == 0:
-                return False
-            merged = self.customers().join(delta.where(F.col("CustomerId").isNotNull()), "CustomerId",
-                                           "full_outer").select(
-                "CustomerId",
-                F.least("first_seen", "d_first").alias("first_seen"),
-                F.greatest("last_seen", "d_last").alias("last_seen"),
-                (F.coalesce("Frequency", F.lit(0)) + F.coalesce("d_freq", F.lit(0))).alias("Frequency"),
-                (F.coalesce("Monetary", F.lit(0.0)) + F.coalesce("d_mon", F.lit(0.0))).alias("Monetary"))
-            nv = v + 1
-            merged.write.mode("overwrite").parquet(f"{self.root}/v={nv}/customers")
-            old = self.anchor()
-            latest = max([x for x in (old, summary["latest"]) if x is not None], default=None)
-            self.spark.createDataFrame([(latest,)], "latest timestamp").write.mode("overwrite") \
-                .parquet(f"{self.root}/v={nv}/anchor")
-            new.select("BatchId").distinct().write.mode("overwrite").parquet(f"{self.root}/batches/v={nv}")
-            self.spark.createDataFrame([(nv,)], "version int").write.mode("append").parquet(f"{self.root}/commits")
-            self._version, self._anchor = nv, latest
-            return True
-        finally:
-            delta.unpersist()
-            new.unpersist()
+        # Rows without a customer count for the latest time, so they are kept as one row.
+        (rows.join(listed, rows["BatchId"].eqNullSafe(listed["BatchId"]), "left_semi")
+         .select("CustomerId", t.alias("_t"), numeric.nan_to_null("Amount").alias("_a")).groupBy("CustomerId")
+         .agg(F.min("_t").alias("first_seen"), F.max("_t").alias("last_seen"), F.count(F.lit(1)).alias("Frequency"),
+              F.coalesce(F.sum("_a"), F.lit(0.0)).alias("Monetary"))
+         .write.parquet(f"{self.root}/customers/merge={merge}"))
+        self.spark.createDataFrame([(merge,)], "merge string").coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        return True
 
     def current(self) -> DataFrame:
         """The table with Recency = whole days from last_seen to the latest time of all merged rows."""
-        anchor = self.anchor()
-        a = F.lit(anchor).cast("timestamp")
-        return self.customers().select("CustomerId", "first_seen", "last_seen", "Frequency", "Monetary",
-                                       tf.whole_days_between(F.col("last_seen"), a).alias("Recency"))
+        parts = self._committed("customers", "CustomerId string, first_seen timestamp, last_seen timestamp, "
+                                             "Frequency bigint, Monetary double")
+        latest = parts.agg(F.max("last_seen")).scalar()
+        customers = parts.where(F.col("CustomerId").isNotNull()).groupBy("CustomerId").agg(
+            F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+            F.sum("Frequency").alias("Frequency"), F.sum("Monetary").alias("Monetary"))
+        return customers.withColumn("Recency", tf.whole_days_between(F.col("last_seen"), latest))
 
 
 def upsert_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the transaction batches month by month into a persistent customer RFM table.
+    """Merge the transaction batches that arrived since the last run into a persistent customer RFM table.
 
-    Each batch lands in the month of its earliest valid time (batches without one
-    land last).  The landings are written once as a table partitioned by month,
-    so each merge reads only its own partition; the first landing is then
-    delivered a second time, which changes nothing.
+    The table belongs to the path of the transactions, so it goes on when files are added there.
     """
-    tx = read_transactions(spark, data_dir)
-    key = fingerprint(tx, OUTPUT_GENERATION)
-    table = CustomerRfmTable(spark, workspace_path(spark, "tables", "customer_rfm", key))
-    landings_path = workspace_path(spark, "tables", "customer_rfm_landings", key)
-    t = tf.parse_event_time("TransactionStartTime")
-    batch_month = tx.groupBy("BatchId").agg(F.date_format(F.min(t), "yyyy-MM").alias("landing"))
-    tx.join(batch_month, "BatchId").fillna({"landing": "undated"}) \
-        .write.mode("overwrite").partitionBy("landing").parquet(landings_path)
-    landed = spark.read.parquet(landings_path)
-    # One value per calendar month of the data: a short list.
-    months = sorted(r["landing"] for r in landed.select("landing").distinct().collect())
-    for m in months:
-        table.merge(landed.where(F.col("landing") == m).drop("landing"))
-    if months:
-        table.merge(landed.where(F.col("landing") == months[0]).drop("landing"))
+    key = hashlib.sha1(f"{transactions_path(spark, data_dir)} {OUTPUT_GENERATION}".encode()).hexdigest()[:16]
+    table = CustomerRfmTable(spark, workspace_path(spark, "tables", "customer_rfm_merges", key))
+    table.merge(read_transactions(spark, data_dir))
     return table.current()

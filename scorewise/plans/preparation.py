@@ -14,14 +14,14 @@ from scorewise.plans.sql_common import AMOUNT_SQL
 from scorewise.plans.store import OUTPUT_GENERATION
 from scorewise.session import fingerprint, workspace_path
 from scorewise.sources import transactions as txs
-from scorewise.sources.tables import read_transactions, table_path
+from scorewise.sources.tables import read_transactions, transactions_path
 
 CATEGORIES = ["ChannelId", "ProductCategory", "PricingStrategy", "ProviderId"]
 
 
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export into a typed transaction table (bad time text quarantined); the typed rows."""
-    source = table_path(data_dir, "transactions")
+    source = transactions_path(spark, data_dir)
     key = fingerprint(read_transactions(spark, data_dir), OUTPUT_GENERATION)
     out = workspace_path(spark, "outputs", "load_transactions", key)
     report = txs.load_transactions(spark, source, out)
@@ -128,7 +128,7 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sections: shape and types, missing values, numeric summaries, per-category
     amount summaries, value counts, correlations, time range, amount and log-value
-    histograms, amount density and the box-plot outliers' summary.
+    histograms, amount and log-value densities and the box-plot outliers' summary.
     """
     tx = read_transactions(spark, data_dir)
 
@@ -157,6 +157,7 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
         long(prof.amount_histogram(tx), "amount_histogram", "bin", ["lower", "upper", "count"]),
         long(prof.value_log_histogram(tx), "value_log_histogram", "bin", ["lower", "upper", "count"]),
         long(prof.amount_kde(tx), "amount_kde", "point", ["t", "density", "scaled"]),
+        long(prof.value_log_kde(tx), "value_log_kde", "point", ["t", "density", "scaled"]),
         long(prof.boxplot_outliers(tx).groupBy("side").agg(
             F.count(F.lit(1)).alias("n_outliers"), F.first("lower_whisker").alias("lower_whisker"),
             F.first("upper_whisker").alias("upper_whisker")), "boxplot_outliers", "side",

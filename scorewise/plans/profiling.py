@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorewise.operators import profiling as prof
 from scorewise.plans.sql_common import AMOUNT_SQL, EVENT_TIME_SQL
-from scorewise.sources.tables import read_transactions, table_path
+from scorewise.sources.tables import read_stored_transactions, read_transactions
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, column count and each column's name, position and type, as the table is stored."""
-    return prof.table_profile(spark, spark.read.parquet(table_path(data_dir, "transactions")))
+    return prof.table_profile(spark, read_stored_transactions(spark, data_dir))
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null (or NaN) count and percentage of every stored column."""
-    return prof.missing_values(spark.read.parquet(table_path(data_dir, "transactions")))
+    return prof.missing_values(read_stored_transactions(spark, data_dir))
 
 
 MISSING_VALUES_SQL = """

@@ -35,6 +35,8 @@ CATEGORICAL = ["ChannelId", "ProductCategory", "PricingStrategy", "ProviderId"]
 RAW_PIPELINE = "raw_feature_pipeline"
 REG_PARAM = 1e-3
 ROWS_PER_TRAINING_PARTITION = 500_000
+# The model is fitted on about so many labelled transactions at most, chosen by a hash of their ids.
+MAX_TRAINING_ROWS = 20_000_000
 
 
 def raw_feature_pipeline(n_train: int) -> Pipeline:
@@ -61,10 +63,12 @@ def _as_features(df: DataFrame) -> DataFrame:
         .drop(*NUMERIC, *CATEGORICAL).withColumnsRenamed({f"__{c}": c for c in NUMERIC + CATEGORICAL})
 
 
-def training_rows(spark: SparkSession, tx: DataFrame, store: str) -> DataFrame:
-    """Transaction rows with their customer's RFM values and proxy label."""
+def training_rows(spark: SparkSession, tx: DataFrame, store: str, share: float = 1.0) -> DataFrame:
+    """Transaction rows, or a share of them by a hash of their ids, with their customer's RFM values and proxy label."""
     customers = labelled_customers(spark, tx, store).select("CustomerId", "Recency", "Frequency", "Monetary",
                                                             "Risk_Label")
+    if share < 1:
+        tx = tx.where(F.pmod(F.xxhash64("TransactionId"), F.lit(1 << 32)) < int(share * (1 << 32)))
     return _as_features(join_customer_attributes(_calendar_rows(tx), customers))
 
 
@@ -80,13 +84,12 @@ def ensure_raw_pipeline(spark: SparkSession, tx: DataFrame) -> str:
     store = model_store(spark, tx)
     path = f"{store}/{RAW_PIPELINE}"
     if not table_exists(spark, f"{store}/raw_pipeline_saved"):
-        rows = training_rows(spark, tx, store).persist(StorageLevel.MEMORY_AND_DISK)
-        n = rows.count()
+        total = tx.count()
+        share = min(1.0, MAX_TRAINING_ROWS / max(total, 1))
         # Every optimiser iteration is a pass over these rows: spread them over all cores.
-        parts = max(spark.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_TRAINING_PARTITION))
-        train = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-        train.count()
-        rows.unpersist()
+        parts = max(spark.sparkContext.defaultParallelism, math.ceil(total * share / ROWS_PER_TRAINING_PARTITION))
+        train = training_rows(spark, tx, store, share).repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        n = train.count()
         model = raw_feature_pipeline(n).fit(train)
         model.write().overwrite().save(path)
         train.unpersist()

@@ -163,6 +163,10 @@ def train_and_save(spark: SparkSession, tx: DataFrame, store: str) -> DataFrame:
               (run_id, now, "count", "n_train", float(n_train), None),
               (run_id, now, "count", "n_test", float(n - n_train), None),
               (run_id, now, "count", "n_positive", float(n_pos), None),
+              (run_id, now, "count", "n_negative", float(n - n_pos), None),
+              (run_id, now, "count", "positives_per_negative", n_pos / (n - n_pos) if n > n_pos else None, None),
+              (run_id, now, "count", "n_transactions", float(tx.count()), None),
+              (run_id, now, "count", "n_transaction_columns", float(len(tx.columns)), None),
               (run_id, now, "winner", "model", None, winner), (run_id, now, "winner", "path", None, f"{store}/{winner}")]
     record += [(run_id, now, "metric", f"roc_auc_{m}", aucs[m], None) for m in CANDIDATES]
     if winner == FOREST:

@@ -1,12 +1,16 @@
-"""Read the service's Parquet tables from a data folder with explicit schemas."""
+"""Read the service's tables from a data folder with explicit schemas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorewise import schemas
 from scorewise.session import file_system
 
+# Text that a CSV export uses for "no value".
+CSV_NULL_TOKENS = ("", "NA", "N/A", "null", "None")
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -51,8 +55,37 @@ def read_requests(spark: SparkSession, data_dir: str, name: str = "scoring_reque
     return spread_across_cores(read_table(spark, data_dir, name))
 
 
+def read_transaction_export(spark: SparkSession, path: str) -> DataFrame:
+    """The export as stored, with the declared schema (Parquet, or CSV with a header)."""
+    if path.lower().rstrip("/").endswith(".csv"):
+        text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.TRANSACTIONS.fields])
+        raw = spark.read.option("header", True).schema(text_schema).csv(path)
+        cols = []
+        for f in schemas.TRANSACTIONS.fields:
+            c = F.col(f.name)
+            if isinstance(f.dataType, T.StringType):
+                cols.append(c.alias(f.name))
+            else:
+                cols.append(F.when(~c.isin(*CSV_NULL_TOKENS), c.try_cast(f.dataType)).alias(f.name))
+        return raw.select(*cols)
+    return spark.read.schema(schemas.TRANSACTIONS).parquet(path)
+
+
+def transactions_path(spark: SparkSession, data_dir: str) -> str:
+    """``<data_dir>/transactions.parquet``, or ``transactions.csv`` where only that exists."""
+    stored, export = table_path(data_dir, "transactions"), f"{data_dir.rstrip('/')}/transactions.csv"
+    exists = lambda name: (lambda fs, path: fs.exists(path))(*file_system(spark, name))
+    return export if not exists(stored) and exists(export) else stored
+
+
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "transactions")
+    return read_transaction_export(spark, transactions_path(spark, data_dir))
+
+
+def read_stored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions with the columns and types that are stored; a CSV export has the declared ones."""
+    path = transactions_path(spark, data_dir)
+    return read_transaction_export(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
 
 
 def read_feature_spec(spark: SparkSession, data_dir: str) -> DataFrame:

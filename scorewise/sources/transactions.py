@@ -12,34 +12,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from scorewise import schemas
 from scorewise.functions import numeric
 from scorewise.functions import time as tf
-from scorewise.sources.tables import spread_across_cores
+from scorewise.sources.tables import read_transaction_export, spread_across_cores
 
-# Text that a CSV export uses for "no value".
-CSV_NULL_TOKENS = ("", "NA", "N/A", "null", "None")
 QUARANTINE_REASON = "unparsable_transaction_time"
 
 
-def read_transaction_export(spark: SparkSession, path: str) -> DataFrame:
-    """The export as stored, with the declared schema (Parquet, or CSV with a header)."""
-    if path.lower().rstrip("/").endswith(".csv"):
-        text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.TRANSACTIONS.fields])
-        raw = spark.read.option("header", True).schema(text_schema).csv(path)
-        cols = []
-        for f in schemas.TRANSACTIONS.fields:
-            c = F.col(f.name)
-            if isinstance(f.dataType, T.StringType):
-                cols.append(c.alias(f.name))
-            else:
-                cols.append(F.when(~c.isin(*CSV_NULL_TOKENS), c.try_cast(f.dataType)).alias(f.name))
-        return raw.select(*cols)
-    return spark.read.schema(schemas.TRANSACTIONS).parquet(path)
-
-
 def typed_transactions(raw: DataFrame) -> DataFrame:
     """Typed rows: UTC timestamp, NaN amounts as NULL, int codes; rows with bad time text removed."""
     t = F.col("TransactionStartTime")

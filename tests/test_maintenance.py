@@ -1,5 +1,6 @@
 
 import duckdb
+import pytest
 
 from scorewise import schemas
 from scorewise.plans import features, maintenance
@@ -48,3 +49,33 @@ def test_table_merge_is_idempotent_and_resumable(spark, tmp_path):
     assert resumed.merge(df)
     got = {r.CustomerId: (r.Frequency, r.Monetary, r.Recency) for r in resumed.current().collect()}
     assert got == {"C1": (2, 15.0, 6), "C2": (1, 0.0, 7)}
+
+
+def merges(spark, table):
+    return spark.read.parquet(f"{table.root}/commits").count()
+
+
+def test_a_stopped_merge_does_not_count_and_a_rerun_writes_nothing(spark, tmp_path, monkeypatch):
+    row = lambda t, b, c: (t, b, "A", "S", c, "UGX", 1, "P", "PR", "tv", "ChannelId_1", 1.0, 1, "2025-01-01T00:00:00Z", 1, 0)
+    df = spark.createDataFrame([row("T1", "B1", "C1"), row("T2", None, "C1"), row("T3", None, "C2")], schemas.TRANSACTIONS)
+    table = maintenance.CustomerRfmTable(spark, str(tmp_path / "rfm"))
+    with monkeypatch.context() as patch:
+        # Stops before the merge is committed.
+        patch.setattr(spark, "createDataFrame", lambda rows, schema, make=spark.createDataFrame: make(rows, schema) if not rows else 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.merge(df)
+    assert table.current().count() == 0
+    assert table.merge(df) and not table.merge(df)
+    assert merges(spark, table) == 1
+    assert {r.CustomerId: r.Frequency for r in table.current().collect()} == {"C1": 2, "C2": 1}
+
+
+def test_new_files_continue_the_same_table(spark, small_dir, tmp_path):
+    tx = spark.read.parquet(f"{small_dir}/transactions.parquet")
+    early, folder = "BatchId < 'B5' or xxhash64(BatchId) % 2 = 0", str(tmp_path / "transactions.parquet")
+    tx.where(early).write.parquet(folder)
+    first = maintenance.upsert_customer_rfm(spark, str(tmp_path)).agg({"Frequency": "sum"}).first()[0]
+    assert first == tx.where(early).where("CustomerId is not null").count()
+    tx.where(f"not coalesce({early}, false)").write.mode("append").parquet(folder)
+    got = sorted(maintenance.upsert_customer_rfm(spark, str(tmp_path)).select("CustomerId", "Frequency", "Recency").collect())
+    assert got == sorted(maintenance.upsert_customer_rfm(spark, small_dir).select("CustomerId", "Frequency", "Recency").collect())

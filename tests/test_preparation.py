@@ -1,5 +1,6 @@
 import pytest
 
+from scorewise.plans import features
 from scorewise.plans import preparation as jobs
 
 
@@ -55,3 +56,11 @@ def test_eda_report_sections(spark, small_dir):
     sections = {r.section for r in jobs.eda_report(spark, small_dir).select("section").distinct().collect()}
     assert {"shape", "missing_values", "describe_numeric", "correlation", "amount_histogram", "amount_kde",
             "boxplot_outliers", "time_range"} <= sections
+
+
+def test_jobs_run_on_a_csv_export(spark, small_dir, tmp_path):
+    tx = spark.read.parquet(f"{small_dir}/transactions.parquet").fillna({"TransactionStartTime": "NA"})
+    tx.toPandas().to_csv(tmp_path / "transactions.csv", index=False)
+    assert jobs.load_transactions(spark, str(tmp_path)).count() == jobs.load_transactions(spark, small_dir).count()
+    recency = lambda folder: sorted(features.rfm(spark, folder).select("CustomerId", "Recency", "Frequency").collect())
+    assert recency(str(tmp_path)) == recency(small_dir)

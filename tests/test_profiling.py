@@ -96,3 +96,11 @@ def test_correlation_constant_column_is_null(spark):
     got = {(r.x, r.y): r for r in prof.correlation_matrix(df).collect()}
     assert got[("Amount", "Value")].corr is None and got[("Amount", "Amount")].corr == 1.0
     assert got[("Value", "Value")].corr is None and got[("Amount", "Value")].n_pairs == 5
+
+
+def test_preview_passes_over_repeated_ids(spark):
+    df = spark.createDataFrame([("a",)] * 50 + [("b",)] * 30 + [("c",), ("d",), (None,)], "TransactionId string")
+    assert sorted(r[0] for r in prof.preview_rows(df, 3).distinct().collect()) == ["a", "b", "c"]
+    assert prof.preview_rows(df, 3).count() == 81
+    assert prof.preview_rows(df, 9).count() == 82
+    assert prof.preview_rows(df.limit(0), 3).count() == 0
