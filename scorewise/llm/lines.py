@@ -6,14 +6,16 @@ similar pair agrees in a segment; the pairs found so are checked with a bit-para
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from scorewise.llm.components import checkpointed
 
 #: A table of up to so many narrow rows is sent to every task; a longer one is joined by a shuffle.
 SENT_ROWS = 500_000
-#: Letters whose numbers are compared before the edit distance.
-COUNTED = "aeinorstu"
+#: Letters whose numbers in two lines are compared before the lines themselves.
+COUNTED = "adehilnorstu"
 
 
 def segment_bounds(length: Column, segment: int, segments: int) -> tuple[Column, Column]:
@@ -43,6 +45,19 @@ def segment_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*own, *probes)
 
 
+def letter_counts(line: Column) -> Column:
+    """The numbers of the COUNTED letters in a line, modulo 32, with five bits for each."""
+    count = lambda letter: F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+    return sum((F.shiftleft(count(letter).cast("long") % 32, 5 * i) for i, letter in enumerate(COUNTED)), F.lit(0).cast("long"))
+
+
+def letters_apart(a: Column, b: Column) -> Column:
+    """By how much two letter_counts() differ at least, summed over the letters. An edit makes it at most 2."""
+    bits = lambda counts, i: F.shiftright(counts, 5 * i).bitwiseAND(F.lit(31))
+    apart = [F.abs(bits(a, i) - bits(b, i)) for i in range(len(COUNTED))]
+    return sum((F.least(x, 32 - x) for x in apart), F.lit(0))
+
+
 def named(value: Column, use) -> Column:
     """use(value), where value is computed once however often use refers to it, also from inner lambdas."""
     return F.transform(F.array(value), use)[0]
@@ -99,9 +114,17 @@ def edits_within(a: Column, b: Column, most: int) -> Column:
         return named(chars, lambda chars: F.aggregate(F.sequence(F.lit(0), F.size(chars["b"]) - 1), start,
                                                       lambda state, i: take(chars, state, i), lambda state: state["distance"]))
 
+    def shared(pair):
+        # The first characters differ and the last ones do, which takes an edit at each end. At most most - 2 are left for
+        # what is between, so one of most - 1 parts of that is unchanged.
+        between = F.greatest(F.length(pair["a"]) - 2, F.lit(0))
+        parts = (segment_bounds(between, i, most - 1) for i in range(most - 1))
+        return reduce(Column.__or__, (F.contains(pair["b"], F.substring(pair["a"], start + 2, size)) for start, size in parts), F.lit(most < 2))
+
     def close(pair):
         n, m = F.length(pair["a"]), F.length(pair["b"])
-        return F.when(F.abs(n - m) > most, False).when(F.greatest(n, m) <= most, True).when(F.least(n, m) == 0, False).otherwise(distance(pair) <= most)
+        return (F.when(F.abs(n - m) > most, False).when(F.greatest(n, m) <= most, True).when(F.least(n, m) == 0, False)
+                .when(~shared(pair), False).otherwise(distance(pair) <= most))
 
     texts = F.struct(a.alias("a"), b.alias("b"))
     return named(named(named(texts, without_common_start), without_common_start), close)
@@ -126,22 +149,23 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
              .withColumn("mark", F.xxhash64("line")))
     distinct = checkpointed(lines.groupBy("mark").agg(
         F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"),
-        F.any_value(segment_keys(F.col("line"), F.col("chars"), edits)).alias("keys")))
+        F.any_value(segment_keys(F.col("line"), F.col("chars"), edits)).alias("keys"), F.any_value(letter_counts(F.col("line"))).alias("letters")))
 
-    entries = distinct.select("mark", F.posexplode("keys").alias("slot", "key"))
-    own = entries.where(F.col("slot") <= edits).select("key", F.col("mark").alias("other"))
-    pairs = checkpointed(own.join(entries.drop("slot"), "key").where("mark != other")
+    entries = distinct.select("mark", "letters", F.posexplode("keys").alias("slot", "key"))
+    own = entries.where(F.col("slot") <= edits).select("key", F.col("mark").alias("other"), F.col("letters").alias("its"))
+    # Lines that share a segment mostly differ in whole words elsewhere; their letters tell, before a pair becomes a row.
+    pairs = checkpointed(own.join(entries.withColumnRenamed("key", "probe"), (F.col("key") == F.col("probe")) & (F.col("mark") != F.col("other"))
+                                  & (letters_apart(F.col("letters"), F.col("its")) <= 2 * edits))
                          .select(F.least("mark", "other").alias("a"), F.greatest("mark", "other").alias("b")).distinct())
     wanted = checkpointed(distinct.join(pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct(), "mark")
                           .select("mark", "first", "first.id", "first.pos"))
-    letters = [(F.length("line") - F.length(F.translate("line", c, ""))).alias(c) for c in COUNTED]
     texts = checkpointed(lines.join(_sent_if_short(wanted), ["mark", "id", "pos"]).dropDuplicates(["mark"]).select("mark", "first", "line"))
-    texts = texts.select("mark", F.struct("first", "line", F.struct(*letters).alias("letters")).alias("is"))
+    texts = texts.select("mark", F.struct("first", "line").alias("is"))
     both = (pairs.join(texts.select(F.col("mark").alias("a"), F.col("is").alias("x")), "a")
             .join(texts.select(F.col("mark").alias("b"), F.col("is").alias("y")), "b"))
-    # An edit changes the numbers of at most two letters by one.
-    apart = sum((F.abs(F.col(f"x.letters.{c}") - F.col(f"y.letters.{c}")) for c in COUNTED), F.lit(0))
-    similar = checkpointed(both.where(apart <= 2 * edits).select("a", "b", "x", "y")).where(edits_within(F.col("x.line"), F.col("y.line"), edits))
+    # Few bytes but much work: spread by number, so that the pairs aren't gathered in one task.
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    similar = both.select("a", "b", "x", "y").repartition(parts, "a", "b").where(edits_within(F.col("x.line"), F.col("y.line"), edits))
     later = similar.select(F.when(F.col("x.first") < F.col("y.first"), F.col("b")).otherwise(F.col("a")).alias("mark")).distinct()
 
     repeated = checkpointed(distinct.join(later.withColumn("near", F.lit(True)), "mark", "left").where("n > 1 or near")
