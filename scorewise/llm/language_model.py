@@ -1,8 +1,9 @@
 """Scores of documents under a word-pair language model with stupid backoff, counted on a whole corpus.
 
 A word after another scores count(pair) / count(first word), or 0.4 * count(word) / words if the pair
-is rarer than the model keeps. Pair counts are a table partitioned by hash; the pairs of all documents
-go to the same partitions, are joined with their counts there and summed per document.
+is rarer than the model keeps. The counts of words and pairs are tables partitioned by 64-bit hash. Documents are
+dealt into groups; a group adds its distinct words and pairs to the tables and gets back their counts in the
+corpus, so a frequent word or pair is one entry per group and no task holds the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -13,127 +14,101 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scorewise.llm.words import NOT_ALPHANUMERIC, WordHasher, small_batches
+from scorewise.llm.components import checkpointed
+from scorewise.llm.words import NOT_ALPHANUMERIC, WordHasher, mix
 
-#: Words that the model tells apart, the most frequent ones; number 0 is any other word, 1 a text's start.
-VOCABULARY = (1 << 17) - 2
-#: Pairs of the first so many words are counted beforehand, so no other pair is a large part of all.
-FREQUENT = 256
+#: Words in the longest sequences that are counted.
+ORDER = 2
 BACKOFF, LEAST_COUNT = 0.4, 2
-#: Word pairs that a task holds.
-TASK_PAIRS = 4_000_000
-_BITS = 17
-_SPREAD = 0x2545F4915
-
-
-def _word_counts(batches):
-    hasher, names, counts = WordHasher(NOT_ALPHANUMERIC), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    waiting, rows, size = [], 0, 0
-
-    def merged():
-        found, at = np.unique(np.concatenate([names, *[w for w, _ in waiting]]), return_inverse=True)
-        return found, np.bincount(at, np.concatenate([counts, *[c for _, c in waiting]]), len(found)).astype(np.int64)
-
-    for batch in small_batches(batches, "text"):
-        words = hasher(batch.column("text"))
-        waiting.append(np.unique(words.hashes, return_counts=True))
-        rows += int((np.diff(words.offsets) > 0).sum())
-        size += len(waiting[-1][0])
-        if size > 2_000_000:
-            names, counts = merged()
-            waiting, size = [], 0
-        if len(names) > 4_000_000:
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts), pa.array(np.zeros(len(names), np.int64))], names=["word", "n", "texts"])
-            names, counts = names[:0], counts[:0]
-    names, counts = merged()
-    texts = np.zeros(len(names), np.int64)
-    if len(names):
-        texts[0] = rows
-    for k in range(0, len(names), 100_000):
-        yield pa.RecordBatch.from_arrays([pa.array(names[k:k + 100_000].view(np.int64)), pa.array(counts[k:k + 100_000]), pa.array(texts[k:k + 100_000])], names=["word", "n", "texts"])
-
-
-class Vocabulary:
-    """Numbers and counts of the most frequent words."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, texts: int):
-        order = np.argsort(words.view(np.uint64))
-        self.names, self.numbers = words.view(np.uint64)[order], (order + 2).astype(np.int64)
-        self.total = total
-        self.counts = np.concatenate([[max(1, total - counts.sum()), max(1, texts)], counts]).astype(float)
-
-    def pairs(self, words) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each word and of the one before it."""
-        place = np.minimum(np.searchsorted(self.names, words.hashes), len(self.names) - 1)
-        second = np.where(self.names[place] == words.hashes, self.numbers[place], 0)
-        first = np.concatenate([[1], second[:-1]]) if len(second) else second
-        first[words.offsets[:-1][np.diff(words.offsets) > 0]] = 1
-        return first, second
-
-    def rest(self, second: np.ndarray) -> np.ndarray:
-        return np.log10(BACKOFF * self.counts[second] / self.total)
-
-    def gain(self, first: np.ndarray, second: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """What a pair's own count adds to the score of backing off; 0 if the model lacks the pair."""
-        return np.where(count >= LEAST_COUNT, np.log10(np.maximum(count, 1) / self.counts[first]) - self.rest(second), 0.0)
-
-
-def _frequent_pairs(shared):
-    def run(batches):
-        hasher, vocabulary, total = WordHasher(NOT_ALPHANUMERIC), Vocabulary(*shared.value), np.zeros(FREQUENT * FREQUENT, np.int64)
-        for batch in small_batches(batches, "text"):
-            first, second = vocabulary.pairs(hasher(batch.column("text")))
-            both = (first < FREQUENT) & (second < FREQUENT)
-            total += np.bincount(first[both] * FREQUENT + second[both], minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["pair", "n"])
-    return run
+#: Bytes of text in a group of documents, and the least number of groups.
+GROUP_BYTES, LEAST_GROUPS = 1 << 24, 32
+#: Stands for the start of a text, which is counted like a word.
+_START = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _dealt_pairs(shared, frequent: np.ndarray, parts: int):
-    """Rows (part, ids, pairs of each id, their backed-off scores, pairs) of about 16 MB of text."""
-    def run(batches):
-        hasher, vocabulary = WordHasher(NOT_ALPHANUMERIC), Vocabulary(*shared.value)
-        for batch in small_batches(batches, "text", 1 << 24):
-            words = hasher(batch.column("text"))
-            first, second = vocabulary.pairs(words)
-            score = vocabulary.rest(second)
-            both = np.flatnonzero((first < FREQUENT) & (second < FREQUENT))
-            score[both] += vocabulary.gain(first[both], second[both], frequent[first[both] * FREQUENT + second[both]])
-            pair = ((first << _BITS | second) * _SPREAD) & ((1 << 2 * _BITS) - 1)
-            known = np.zeros(len(pair), bool)
-            known[both] = True
-            owner = np.repeat(np.arange(batch.num_rows), np.diff(words.offsets))
-            order = np.argsort(pair % parts, kind="stable")
-            part, owner, score, known, pair = (pair % parts)[order], owner[order], score[order], known[order], (pair // parts)[order]
-            bounds = np.searchsorted(part, np.arange(parts + 1))
-            ids, rows = batch.column("id").to_numpy(), []
-            for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-                if a < b:
-                    starts = np.flatnonzero(np.concatenate([[True], np.diff(owner[a:b]) != 0]))
-                    # Pairs whose count is known are no longer needed, but for their number.
-                    open_pairs = np.add.reduceat(~known[a:b], starts, dtype=np.int32)
-                    rows.append((k, ids[owner[a:b][starts]].tobytes(), np.diff(np.append(starts, b - a)).astype(np.int32).tobytes(), open_pairs.tobytes(),
-                                 np.add.reduceat(score[a:b], starts).tobytes(), pair[a:b][~known[a:b]].astype(np.uint32).tobytes()))
-            columns = list(zip(*rows)) or [()] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
-                                             names=["part", "ids", "words", "open", "scores", "pairs"])
-    return run
+def _sequences(texts, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Hashes of the sequences of 1 to order words that end at each word, its place in its text, and its row.
+
+    Place 0 is the start of a text that has words. A sequence of k words exists from place k - 1 on.
+    """
+    words = WordHasher(NOT_ALPHANUMERIC)(texts)
+    sizes = np.diff(words.offsets)
+    filled = np.flatnonzero(sizes)
+    hashes = np.insert(words.hashes, words.offsets[filled], _START)
+    sizes = sizes[filled] + 1
+    place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    found = [hashes]
+    for _ in range(1, order):
+        found.append(mix(_before(found[-1]) * np.uint64(3) + hashes))
+    return found, place, np.repeat(filled, sizes)
+
+
+def _before(values: np.ndarray) -> np.ndarray:
+    """What stands at the word before each word; the first one's is never used."""
+    return np.concatenate([values[:1], values[:-1]])
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes together, then their second ones; the high ones are mostly 0 and compress."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _counted(shared, parts: int):
-    inverse = pow(_SPREAD, -1, 1 << 2 * _BITS)
+def _unpacked(data: bytes, kind=np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
+
+def _own_counts(parts: int, order: int):
+    """Rows (part, docs, names, counts): how often a group of documents has each sequence, cut by ranges of hashes."""
     def run(table: pa.Table) -> pa.Table:
-        read = lambda c, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in table.column(c)])
-        ids, words, opened, scores, pairs = read("ids", np.int64), read("words", np.int32), read("open", np.int32), read("scores", np.float64), read("pairs", np.uint32)
-        found, at, count = np.unique(pairs, return_inverse=True, return_counts=True)
-        part = table.column("part")[0].as_py()
-        whole = ((found.astype(np.int64) * parts + part) * inverse) & ((1 << 2 * _BITS) - 1)
-        gain = Vocabulary(*shared.value).gain(whole >> _BITS, whole & ((1 << _BITS) - 1), count)[at]
-        scores = scores + np.bincount(np.repeat(np.arange(len(ids)), opened), gain, len(ids))
-        names, at = np.unique(ids, return_inverse=True)
-        return pa.table({"id": names, "n_words": np.bincount(at, words).astype(np.int64), "log_score": np.bincount(at, scores)})
+        found, place, _ = _sequences(table.column("text"), order)
+        names, counts = np.unique(np.concatenate([x[place >= k] for k, x in enumerate(found)]), return_counts=True)
+        bounds = [0, *np.searchsorted(names, np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)).tolist(), len(names)]
+        rows = [(k, _packed(np.diff(names[a:b], prepend=np.uint64(0))), _packed(counts[a:b])) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
+        part, names, counts = zip(*rows) if rows else ((), (), ())
+        return pa.table({"part": pa.array(part, pa.int64()), "docs": pa.array([table.column("docs")[0].as_py()] * len(rows), pa.int64()),
+                         "names": pa.array(names, pa.binary()), "counts": pa.array(counts, pa.binary())})
+    return run
+
+
+def _whole_counts(table: pa.Table) -> pa.Table:
+    """Rows (part, docs, counts): for the sequences that a group sent, in their order, the counts of all groups together."""
+    names = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in table.column("names").to_pylist()]
+    _, at = np.unique(np.concatenate(names), return_inverse=True)
+    own = np.concatenate([_unpacked(x) for x in table.column("counts").to_pylist()])
+    total = np.zeros(at.max() + 1, np.int64)
+    np.add.at(total, at, own)
+    counts = np.split(total[at], np.cumsum([len(x) for x in names])[:-1])
+    return pa.table({"part": table.column("part"), "docs": table.column("docs"), "counts": pa.array([_packed(x) for x in counts], pa.binary())})
+
+
+def _scores(order: int):
+    """Rows (id, n_words, log_score, own): own is the number of words scored by their own share of all words.
+
+    Their scores still lack the division by the number of all words.
+    """
+    def run(docs: pa.Table, known: pa.Table) -> pa.Table:
+        found, place, row = _sequences(docs.column("text"), order)
+        # The group's distinct hashes in order are those that it sent, part by part.
+        _, at = np.unique(np.concatenate([x[place >= k] for k, x in enumerate(found)]), return_inverse=True)
+        known = np.concatenate([np.zeros(0, np.int64), *(_unpacked(x) for x in known.sort_by("part").column("counts").to_pylist())])[at]
+        score = shorter = np.zeros(len(place))
+        own = np.ones(len(place), bool)
+        for k in range(order):
+            there = place >= k
+            count = np.ones(len(place))
+            count[there], known = known[:there.sum()], known[there.sum():]
+            if k == 0:
+                score = np.log10(count)
+            else:
+                kept = there & (count >= LEAST_COUNT)
+                score = np.where(kept, np.log10(count / _before(shorter)), score + there * math.log10(BACKOFF))
+                own &= ~kept
+            shorter = count
+        word = place > 0
+        ids, at = np.unique(docs.column("id").to_numpy(), return_inverse=True)
+        at, total = at[row[word]], len(ids)
+        return pa.table({"id": ids, "n_words": np.bincount(at, minlength=total).astype(np.int64), "log_score": np.bincount(at, score[word], total).astype(float),
+                         "own": np.bincount(at, own[word], total).astype(np.int64)})
     return run
 
 
@@ -142,31 +117,19 @@ def backoff_scores(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     Words are runs of ASCII letters and digits and non-ASCII characters, with A-Z in lower case. log_score
     is the sum of the words' base-10 logarithms, the first after the start of a text, and mean_log_score
-    divides it by the number of words. Pairs that occur once in the corpus aren't kept by the model. Null
-    and empty texts have 0 words, a log_score of 0 and no mean. Rows with equal ids are added up as one
-    document; those with a null id are left out.
+    divides it by the number of words. Every word has its own count; pairs that occur once in the corpus
+    aren't kept by the model. Null and empty texts have 0 words, a log_score of 0 and no mean. Rows with
+    equal ids are added up as one document; those with a null id are left out.
     """
     docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).where("id is not null")
-    context = documents.sparkSession.sparkContext
-    counts = docs.select("text").mapInArrow(_word_counts, "word long, n long, texts long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")).persist()
-    sums = counts.agg(F.sum("n"), F.sum("texts")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).select("word", "n").toPandas()
-    counts.unpersist()
-    every = docs.select("id").distinct()
-    if not len(top):
-        scored = documents.sparkSession.createDataFrame([], "id long, n_words long, log_score double")
-    else:
-        shared = context.broadcast((top["word"].to_numpy(), top["n"].to_numpy(), *sums))
-        frequent = np.zeros(FREQUENT * FREQUENT, np.int64)
-        for r in docs.select("text").mapInArrow(_frequent_pairs(shared), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
-            frequent[r.pair] = r.n
-        parts = max(4, math.ceil(sums[0] / TASK_PAIRS))
-        dealt = docs.mapInArrow(_dealt_pairs(shared, frequent, parts), "part long, ids binary, words binary, open binary, scores binary, pairs binary")
-        scored = (dealt.groupBy("part").applyInArrow(_counted(shared, parts), "id long, n_words long, log_score double")
-                  .groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score")))
-    return every.join(scored, "id", "left").select(
-        F.col("id").alias(id_column), F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("log_score", F.lit(0.0)).alias("log_score"),
-        (F.col("log_score") / F.col("n_words")).alias("mean_log_score"))
+    groups = max(LEAST_GROUPS, math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / GROUP_BYTES))
+    docs = docs.withColumn("docs", F.pmod(F.xxhash64("id"), F.lit(groups)))
+    counts = (docs.groupBy("docs").applyInArrow(_own_counts(groups, ORDER), "part long, docs long, names binary, counts binary")
+              .groupBy("part").applyInArrow(_whole_counts, "part long, docs long, counts binary"))
+    scored = checkpointed(docs.groupBy("docs").cogroup(counts.groupBy("docs")).applyInArrow(_scores(ORDER), "id long, n_words long, log_score double, own long"))
+    words = scored.agg(F.sum("n_words")).first()[0] or 1
+    score = F.col("log_score") - F.col("own") * math.log10(words)
+    return scored.select(F.col("id").alias(id_column), "n_words", score.alias("log_score"), F.when(F.col("n_words") > 0, score / F.col("n_words")).alias("mean_log_score"))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,36 +11,38 @@ from scorewise.llm import language_model as module
 from scorewise.llm.language_model import backoff_scores
 
 
-def _expected(rows, size):
+def _expected(rows):
     words = {i: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower()) for i, t in rows}
     every = Counter(w for x in words.values() for w in x)
-    kept = {w for w, _ in every.most_common(size)}
-    words = {i: [w if w in kept else "?" for w in x] for i, x in words.items()}
     single = Counter(w for x in words.values() for w in ["<s>"] * bool(x) + x)
     double = Counter(p for x in words.values() for p in zip(["<s>", *x], x))
-    score = lambda a, b: double[a, b] / single[a] if double[a, b] >= 2 else 0.4 * single[b] / every.total()
+    total = every.total()
+    score = lambda a, b: double[a, b] / single[a] if double[a, b] >= 2 else 0.4 * single[b] / total
     return {i: (len(x), sum(math.log10(score(a, b)) for a, b in zip(["<s>", *x], x))) for i, x in words.items()}
 
 
-@pytest.mark.parametrize("frequent,size", [(256, 1000), (4, 1000), (4, 27)])
-def test_equals_plain_counts(spark, monkeypatch, frequent, size):
+@pytest.mark.parametrize("group_bytes", [1 << 24, 500])
+def test_equals_plain_counts(spark, monkeypatch, group_bytes):
     rng = random.Random(3)
-    # Each word's frequency differs, so that the choice of the vocabulary has no ties.
     common = [f"é{k}" for k in range(60) for _ in range(61 - k)]
-    rows = [(i, " ".join(rng.choices(common, k=rng.randint(0, 120)))) for i in range(150)] + [(900, None), (901, " .. "), (902, "É0 lone")]
-    counts = Counter(w for _, t in rows for w in re.findall(r"\w+", (t or "").lower()))
-    rows.append((903, " ".join(w for k, (w, _) in enumerate(counts.most_common()) for _ in range(2 * (len(counts) - k)))))
-    monkeypatch.setattr(module, "FREQUENT", frequent)
-    monkeypatch.setattr(module, "VOCABULARY", size)
-    rows = [(i, t.replace("É", "é") if t else t) for i, t in rows]
+    rows = [(i, " ".join(rng.choices(common, k=rng.randint(0, 120)))) for i in range(150)] + [(900, None), (901, " .. "), (902, "é0 lone")]
+    monkeypatch.setattr(module, "GROUP_BYTES", group_bytes)
     got = {r.doc_id: r for r in backoff_scores(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, part string")).collect()}
-    expected = _expected(rows, size)
+    expected = _expected(rows)
     assert got.keys() == expected.keys()
     for i, (n, score) in expected.items():
         assert got[i].n_words == n and got[i].log_score == pytest.approx(score)
         assert got[i].mean_log_score == (pytest.approx(score / n) if n else None)
 
 
+def test_every_word_of_a_large_vocabulary_has_its_own_count(spark):
+    # More different words than fit in 17 bits; each occurs once, but for those of the first text.
+    rows = [(0, "twice once0 twice")] + [(i, " ".join(f"w{i}x{k}" for k in range(2000))) for i in range(1, 81)]
+    got = {r.doc_id: r for r in backoff_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    expected = _expected(rows)
+    assert all(got[i].log_score == pytest.approx(score) for i, (_, score) in expected.items())
+
+
 def test_empty_tables(spark):
     assert backoff_scores(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     got = backoff_scores(spark.createDataFrame([(1, None), (None, "a")], "doc_id long, text string")).collect()
