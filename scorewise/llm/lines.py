@@ -140,17 +140,19 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     Lines are cut at line feeds and compared without spaces, tabs and carriage returns at their ends. A line repeats
     another if the two differ by at most edits characters inserted, deleted or replaced, and the other's first
-    occurrence is earlier by id and place. Lines of fewer than least_chars characters are never
-    repeated ones. Documents without repeated lines, null texts and null ids have no row.
+    occurrence is earlier by id and place. Lines of fewer than least_chars characters only repeat equal ones, as a few
+    edits make another line of them; empty lines repeat none. Documents without repeated lines, null texts and null ids have no row.
     """
     lines = (documents.where(F.col(id_column).isNotNull())
              .select(F.col(id_column).alias("id"), F.posexplode(F.split(F.col(text_column).cast("string"), "\n")).alias("pos", "line"))
-             .withColumn("line", F.btrim("line", F.lit(" \t\r"))).withColumn("chars", F.length("line")).where(F.col("chars") >= least_chars)
+             .withColumn("line", F.btrim("line", F.lit(" \t\r"))).withColumn("chars", F.length("line")).where("chars > 0")
              .withColumn("mark", F.xxhash64("line")))
+    long = F.col("chars") >= least_chars
     distinct = checkpointed(lines.groupBy("mark").agg(
         F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"),
-        F.any_value(segment_keys(F.col("line"), F.col("chars"), edits)).alias("keys"), F.any_value(letter_counts(F.col("line"))).alias("letters")))
+        F.any_value(F.when(long, segment_keys(F.col("line"), F.col("chars"), edits))).alias("keys"), F.any_value(F.when(long, letter_counts(F.col("line")))).alias("letters")))
 
+    # Short lines have no keys and so no row here.
     entries = distinct.select("mark", "letters", F.posexplode("keys").alias("slot", "key"))
     own = entries.where(F.col("slot") <= edits).select("key", F.col("mark").alias("other"), F.col("letters").alias("its"))
     # Lines that share a segment mostly differ in whole words elsewhere; their letters tell, before a pair becomes a row.

@@ -46,12 +46,12 @@ def test_equals_all_pairs(spark):
     docs += [(100, None), (101, ""), (102, "\n\n"), (103, f"  {base[0]}\t\r\n{base[0]}")]
     first = {}
     places = [(i, k, x.strip(" \t\r")) for i, t in sorted(docs) for k, x in enumerate((t or "").split("\n"))]
-    places = [p for p in places if len(p[2]) >= 8]
+    places = [p for p in places if p[2]]
     for i, k, x in places:
         first.setdefault(x, (i, k))
     expected = {}
     for i, k, x in places:
-        if first[x] != (i, k) or any(first[y] < first[x] and _distance(x, y) <= 2 for y in first):
+        if first[x] != (i, k) or any(first[y] < first[x] and min(len(x), len(y)) >= 8 and _distance(x, y) <= 2 for y in first):
             expected.setdefault(i, set()).add(k)
     table = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, mark string")
     assert {r.doc_id: set(r.positions) for r in repeated_lines(table, least_chars=8).collect()} == expected
@@ -64,5 +64,5 @@ def test_other_lines_rows_and_columns_stay(spark):
     got = without_repeated_lines(docs)
     assert got.columns == docs.columns
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, [
-        (1, f"a\n{line}\n\na", 7), (2, "b\nb", 8), (2, "b\nb", 8), (None, line, 9), (3, None, None), (4, "", 1)]))
+        (1, f"a\n{line}\n", 7), (2, "b", 8), (2, "b", 8), (None, line, 9), (3, None, None), (4, "", 1)]))
     assert without_repeated_lines(docs.limit(0)).collect() == []
