@@ -1,9 +1,10 @@
-"""Scores of documents under a word-pair language model with stupid backoff, counted on a whole corpus.
+"""Scores of documents under an n-gram language model with stupid backoff, counted on a whole corpus.
 
-A word after another scores count(pair) / count(first word), or 0.4 * count(word) / words if the pair
-is rarer than the model keeps. The counts of words and pairs are tables partitioned by 64-bit hash. Documents are
-dealt into groups; a group adds its distinct words and pairs to the tables and gets back their counts in the
-corpus, so a frequent word or pair is one entry per group and no task holds the whole vocabulary.
+A word scores count(sequence) / count(sequence without the word) for the longest sequence that ends with it. If
+that is rarer than the model keeps, it scores 0.4 times what the next shorter one gives, and at last
+count(word) / words. The counts of words and sequences are tables partitioned by 64-bit hash. Documents are
+dealt into groups; a group adds its distinct sequences to the tables and gets back their counts in the
+corpus, so a frequent sequence is one entry per group and no task holds the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from scorewise.llm.components import checkpointed
 from scorewise.llm.words import NOT_ALPHANUMERIC, WordHasher, mix
 
-#: Words in the longest sequences that are counted.
-ORDER = 2
 BACKOFF, LEAST_COUNT = 0.4, 2
 #: Bytes of text in a group of documents, and the least number of groups.
 GROUP_BYTES, LEAST_GROUPS = 1 << 24, 32
@@ -112,21 +111,21 @@ def _scores(order: int):
     return run
 
 
-def backoff_scores(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def backoff_scores(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", order: int = 3) -> DataFrame:
     """(id, n_words, log_score, mean_log_score): how likely each whole text is under its own corpus.
 
     Words are runs of ASCII letters and digits and non-ASCII characters, with A-Z in lower case. log_score
     is the sum of the words' base-10 logarithms, the first after the start of a text, and mean_log_score
-    divides it by the number of words. Every word has its own count; pairs that occur once in the corpus
-    aren't kept by the model. Null and empty texts have 0 words, a log_score of 0 and no mean. Rows with
+    divides it by the number of words. Sequences of up to order words are counted. Every word has its own
+    count; longer sequences that occur once in the corpus aren't kept by the model. Null and empty texts have 0 words, a log_score of 0 and no mean. Rows with
     equal ids are added up as one document; those with a null id are left out.
     """
     docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).where("id is not null")
     groups = max(LEAST_GROUPS, math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / GROUP_BYTES))
     docs = docs.withColumn("docs", F.pmod(F.xxhash64("id"), F.lit(groups)))
-    counts = (docs.groupBy("docs").applyInArrow(_own_counts(groups, ORDER), "part long, docs long, names binary, counts binary")
+    counts = (docs.groupBy("docs").applyInArrow(_own_counts(groups, order), "part long, docs long, names binary, counts binary")
               .groupBy("part").applyInArrow(_whole_counts, "part long, docs long, counts binary"))
-    scored = checkpointed(docs.groupBy("docs").cogroup(counts.groupBy("docs")).applyInArrow(_scores(ORDER), "id long, n_words long, log_score double, own long"))
+    scored = checkpointed(docs.groupBy("docs").cogroup(counts.groupBy("docs")).applyInArrow(_scores(order), "id long, n_words long, log_score double, own long"))
     words = scored.agg(F.sum("n_words")).first()[0] or 1
     score = F.col("log_score") - F.col("own") * math.log10(words)
     return scored.select(F.col("id").alias(id_column), "n_words", score.alias("log_score"), F.when(F.col("n_words") > 0, score / F.col("n_words")).alias("mean_log_score"))
