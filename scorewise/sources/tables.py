@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from scorewise import schemas
 from scorewise.session import file_system
+from scorewise.sources.csv_export import UNREADABLE, read_csv_export
 
-# Text that a CSV export uses for "no value".
-CSV_NULL_TOKENS = ("", "NA", "N/A", "null", "None")
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -55,19 +52,17 @@ def read_requests(spark: SparkSession, data_dir: str, name: str = "scoring_reque
     return spread_across_cores(read_table(spark, data_dir, name))
 
 
+def is_csv(path: str) -> bool:
+    return path.lower().rstrip("/").endswith(".csv")
+
+
 def read_transaction_export(spark: SparkSession, path: str) -> DataFrame:
-    """The export as stored, with the declared schema (Parquet, or CSV with a header)."""
-    if path.lower().rstrip("/").endswith(".csv"):
-        text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.TRANSACTIONS.fields])
-        raw = spark.read.option("header", True).schema(text_schema).csv(path)
-        cols = []
-        for f in schemas.TRANSACTIONS.fields:
-            c = F.col(f.name)
-            if isinstance(f.dataType, T.StringType):
-                cols.append(c.alias(f.name))
-            else:
-                cols.append(F.when(~c.isin(*CSV_NULL_TOKENS), c.try_cast(f.dataType)).alias(f.name))
-        return raw.select(*cols)
+    """The export as stored, with the declared schema (Parquet, or CSV with a header).
+
+    A number that can't be read from a CSV field is null; load_transactions() keeps such rows apart.
+    """
+    if is_csv(path):
+        return read_csv_export(spark, path).drop(UNREADABLE)
     return spark.read.schema(schemas.TRANSACTIONS).parquet(path)
 
 
