@@ -69,7 +69,9 @@ def assign_segments(customers: DataFrame, k: int = 3, starts: int = 10, seed: in
     # Every Lloyd iteration is one job over the cached points: size the partitions by rows
     # so that small tables do not pay for many tiny tasks and large ones still spread out.
     parts = max(1, math.ceil(n / ROWS_PER_KMEANS_PARTITION))
-    points = staged.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    # A fixed order of rows gives the same starting points, and so the same segments, in every run.
+    points = (staged.repartition(parts, "CustomerId").sortWithinPartitions("CustomerId")
+              .persist(StorageLevel.MEMORY_AND_DISK))
     points.count()
     staged.unpersist()
     model = best_kmeans(points, "_features", k, starts, seed, max_iter)

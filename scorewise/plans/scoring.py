@@ -83,9 +83,9 @@ def portfolio_risk_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # Explanations of the RFM forest
 # ---------------------------------------------------------------------------
 
-def forest_stage_path(store: str, pipeline_name: str, model: PipelineModel) -> str:
+def forest_stage_path(folder: str, pipeline_name: str, model: PipelineModel) -> str:
     index = len(model.stages) - 1
-    return f"{store}/{pipeline_name}/stages/{index}_{model.stages[-1].uid}"
+    return f"{folder}/{pipeline_name}/stages/{index}_{model.stages[-1].uid}"
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = read_transactions(spark, data_dir)
     store = tr.ensure_models(spark, tx)
     model = tr.load_candidate(spark, store, tr.FOREST)
-    nodes = explain.load_forest_nodes(spark, forest_stage_path(store, tr.FOREST, model))
+    nodes = explain.load_forest_nodes(spark, forest_stage_path(tr.current_run(spark, store)["folder"], tr.FOREST, model))
     forest = model.stages[-1]
     leaf = explain.leaf_table_from_nodes(nodes, len(tr.RFM), forest.getNumTrees, classification=True)
     prep = PipelineModel(stages=model.stages[:2])

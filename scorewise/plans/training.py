@@ -18,12 +18,13 @@ import datetime as dt
 import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,18 +120,32 @@ RUN_RECORD_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("name", T.StringType()),
     T.StructField("value", T.DoubleType()), T.StructField("text", T.StringType()),
 ])
+WINNER_SCHEMA = "model_name string, model_version string, roc_auc double, run_id string, recorded_at timestamp"
 
 
-def train_and_save(spark: SparkSession, tx: DataFrame, store: str) -> DataFrame:
-    """Fit both candidates, evaluate on test customers, save models, append the run record."""
-    split = split_customers(spark, tx, store)
+class Comparison(NamedTuple):
+    """Both fitted candidates of a run, their AUCs on test customers, and the better one."""
+
+    run_id: str
+    folder: str
+    models: dict[str, PipelineModel]
+    aucs: dict[str, float | None]
+    winner: str
+    n: int
+    n_train: int
+    n_positive: int
+
+
+def compare_candidates(spark: SparkSession, split: DataFrame, runs: str) -> Comparison:
+    """Fit both candidates on the train customers of split, and save them and their test scores in a new folder under runs."""
     counts = split.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("split") == "train").alias("n_train"),
                        F.count_if(F.col(LABEL) == 1).alias("n_pos")).first()
-    n, n_train, n_pos = counts["n"], counts["n_train"], counts["n_pos"]
+    run_id = uuid.uuid4().hex
+    folder = f"{runs}/{run_id}"
     # Optimisers make one pass per iteration: keep partitions few for small tables, many for large.
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(n_train / ROWS_PER_TRAINING_PARTITION))
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(counts["n_train"] / ROWS_PER_TRAINING_PARTITION))
     train = split.where(F.col("split") == "train").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    models = _fit_candidates(train, n_train)
+    models = _fit_candidates(train, counts["n_train"])
     train.unpersist()
 
     test = split.where(F.col("split") == "test")
@@ -139,43 +154,48 @@ def train_and_save(spark: SparkSession, tx: DataFrame, store: str) -> DataFrame:
         s = model.transform(test).select("CustomerId", LABEL, F.lit(name).alias("model"),
                                          positive_probability().alias("probability"))
         scored = s if scored is None else scored.unionByName(s)
-    scored.write.mode("overwrite").parquet(f"{store}/test_scores")
-    scored = spark.read.parquet(f"{store}/test_scores")
+    scored.write.parquet(f"{folder}/test_scores")
+    scored = spark.read.parquet(f"{folder}/test_scores")
 
     aucs = {name: ev.roc_auc(scored.where(F.col("model") == name), "probability", LABEL).first()["auc"]
             for name in CANDIDATES}
     winner = max(CANDIDATES, key=lambda m: (aucs[m] if aucs[m] is not None else -1.0, -CANDIDATES.index(m)))
-    run_id = uuid.uuid4().hex
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     for name, model in models.items():
-        model.write().overwrite().save(f"{store}/{name}")
-    version = f"{store.rsplit('/', 1)[-1]}:{winner}"
-    spark.createDataFrame([(winner, version, aucs[winner], run_id)],
-                          "model_name string, model_version string, roc_auc double, run_id string") \
-        .write.mode("overwrite").parquet(f"{store}/winner")
-
-    record = [(run_id, now, "param", "test_share", TEST_SHARE, None), (run_id, now, "param", "seed", float(SEED), None),
-              (run_id, now, "param", "n_clusters", 3.0, None),
-              (run_id, now, "param", "forest_trees", float(FOREST_TREES), None),
-              (run_id, now, "param", "forest_depth", float(FOREST_DEPTH), None),
-              (run_id, now, "param", "logistic_C", LOGISTIC_C, None),
-              (run_id, now, "count", "n_customers", float(n), None),
-              (run_id, now, "count", "n_train", float(n_train), None),
-              (run_id, now, "count", "n_test", float(n - n_train), None),
-              (run_id, now, "count", "n_positive", float(n_pos), None),
-              (run_id, now, "count", "n_negative", float(n - n_pos), None),
-              (run_id, now, "count", "positives_per_negative", n_pos / (n - n_pos) if n > n_pos else None, None),
-              (run_id, now, "count", "n_transactions", float(tx.count()), None),
-              (run_id, now, "count", "n_transaction_columns", float(len(tx.columns)), None),
-              (run_id, now, "winner", "model", None, winner), (run_id, now, "winner", "path", None, f"{store}/{winner}")]
-    record += [(run_id, now, "metric", f"roc_auc_{m}", aucs[m], None) for m in CANDIDATES]
-    if winner == FOREST:
-        imp = models[FOREST].stages[-1].featureImportances.toArray().tolist()
-        record += [(run_id, now, "feature_importance", f, float(v), None) for f, v in zip(RFM, imp)]
-    spark.createDataFrame(record, RUN_RECORD_SCHEMA).write.mode("append").parquet(
-        workspace_path(spark, "runs"))
-
-    rows = [(m, aucs[m], m == winner, n, n_train, n - n_train, n_pos) for m in CANDIDATES]
+        model.save(f"{folder}/{name}")
+    return Comparison(run_id, folder, models, aucs, winner, counts["n"], counts["n_train"], counts["n_pos"])
+
+
+def append_run_record(spark: SparkSession, tx: DataFrame, run: Comparison) -> None:
+    """Add the parameters, counts, AUCs, winner and importances of a training run to the run records."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    n, n_pos = run.n, run.n_positive
+    values = [("param", "test_share", TEST_SHARE), ("param", "seed", float(SEED)), ("param", "n_clusters", 3.0),
+              ("param", "forest_trees", float(FOREST_TREES)), ("param", "forest_depth", float(FOREST_DEPTH)),
+              ("param", "logistic_C", LOGISTIC_C), ("count", "n_customers", float(n)), ("count", "n_train", float(run.n_train)),
+              ("count", "n_test", float(n - run.n_train)), ("count", "n_positive", float(n_pos)), ("count", "n_negative", float(n - n_pos)),
+              ("count", "positives_per_negative", n_pos / (n - n_pos) if n > n_pos else None),
+              ("count", "n_transactions", float(tx.count())), ("count", "n_transaction_columns", float(len(tx.columns))),
+              *(("metric", f"roc_auc_{m}", run.aucs[m]) for m in CANDIDATES)]
+    if run.winner == FOREST:
+        importances = run.models[FOREST].stages[-1].featureImportances.toArray().tolist()
+        values += [("feature_importance", f, float(v)) for f, v in zip(RFM, importances)]
+    record = [(run.run_id, now, kind, name, value, None) for kind, name, value in values]
+    record += [(run.run_id, now, "winner", "model", None, run.winner), (run.run_id, now, "winner", "path", None, f"{run.folder}/{run.winner}")]
+    spark.createDataFrame(record, RUN_RECORD_SCHEMA).write.mode("append").parquet(workspace_path(spark, "runs"))
+
+
+def train_and_save(spark: SparkSession, tx: DataFrame, store: str) -> DataFrame:
+    """Fit both candidates, evaluate on test customers, save models, append the run record.
+
+    Each run has a folder of its own, so a model that another job is reading stays as it is. The run becomes the current one by the last
+    write, of one row.
+    """
+    run = compare_candidates(spark, split_customers(spark, tx, store), f"{store}/runs")
+    append_run_record(spark, tx, run)
+    version = f"{store.rsplit('/', 1)[-1]}:{run.winner}:{run.run_id}"
+    spark.createDataFrame([(run.winner, version, run.aucs[run.winner], run.run_id, dt.datetime.now(dt.timezone.utc))], WINNER_SCHEMA) \
+        .coalesce(1).write.mode("append").parquet(f"{store}/winner")
+    rows = [(m, run.aucs[m], m == run.winner, run.n, run.n_train, run.n - run.n_train, run.n_positive) for m in CANDIDATES]
     return spark.createDataFrame(rows, "model string, roc_auc double, is_winner boolean, n_customers bigint, "
                                        "n_train bigint, n_test bigint, n_positive bigint")
 
@@ -188,21 +208,29 @@ def ensure_models(spark: SparkSession, tx: DataFrame) -> str:
     return store
 
 
-def load_winner(spark: SparkSession, store: str) -> tuple[PipelineModel, str, str]:
-    """(model, model_name, model_version) of the saved winner; an error if none was saved."""
+def current_run(spark: SparkSession, store: str) -> Row:
+    """The latest saved run: model_name, model_version, roc_auc, run_id and its folder; an error if none was saved."""
     if not table_exists(spark, f"{store}/winner"):
         raise FileNotFoundError(f"no saved risk model under {store}")
-    w = spark.read.parquet(f"{store}/winner").first()
-    model = load_pipeline(f"{store}/{w['model_name']}", w["run_id"])
-    return model, w["model_name"], w["model_version"]
+    latest = spark.read.schema(WINNER_SCHEMA).parquet(f"{store}/winner").orderBy(F.desc("recorded_at"), "run_id")
+    return latest.withColumn("folder", F.concat(F.lit(f"{store}/runs/"), "run_id")).first()
+
+
+def load_winner(spark: SparkSession, store: str) -> tuple[PipelineModel, str, str]:
+    """(model, model_name, model_version) of the saved winner; an error if none was saved."""
+    run = current_run(spark, store)
+    return load_pipeline(f"{run['folder']}/{run['model_name']}", run["run_id"]), run["model_name"], run["model_version"]
 
 
 def load_candidate(spark: SparkSession, store: str, name: str) -> PipelineModel:
     """A saved candidate pipeline (logistic_regression or random_forest) of the latest run."""
-    if not table_exists(spark, f"{store}/winner"):
-        raise FileNotFoundError(f"no saved risk model under {store}")
-    run_id = spark.read.parquet(f"{store}/winner").first()["run_id"]
-    return load_pipeline(f"{store}/{name}", run_id)
+    run = current_run(spark, store)
+    return load_pipeline(f"{run['folder']}/{name}", run["run_id"])
+
+
+def test_scores(spark: SparkSession, store: str) -> DataFrame:
+    """Both candidates' probabilities for the test customers of the latest run."""
+    return spark.read.parquet(f"{current_run(spark, store)['folder']}/test_scores")
 
 
 # ---------------------------------------------------------------------------
@@ -276,7 +304,7 @@ def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-1 probabilities of the fitted forest for the test customers."""
     tx = read_transactions(spark, data_dir)
     store = ensure_models(spark, tx)
-    scores = spark.read.parquet(f"{store}/test_scores").where(F.col("model") == FOREST)
+    scores = test_scores(spark, store).where(F.col("model") == FOREST)
     return scores.select("CustomerId", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"))
 
 
@@ -296,7 +324,7 @@ def risk_model_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = read_transactions(spark, data_dir)
     store = ensure_models(spark, tx)
     _, winner, _ = load_winner(spark, store)
-    scores = spark.read.parquet(f"{store}/test_scores").where(F.col("model") == winner)
+    scores = test_scores(spark, store).where(F.col("model") == winner)
     return ev.roc_curve(scores, "probability", LABEL)
 
 
@@ -304,7 +332,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per class for both candidates on held-out customers."""
     tx = read_transactions(spark, data_dir)
     store = ensure_models(spark, tx)
-    scores = spark.read.parquet(f"{store}/test_scores")
+    scores = test_scores(spark, store)
     return ev.classification_report(scores, "model", LABEL, "probability")
 
 
