@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from scorewise.plans import (features, maintenance, preparation, profiling, raw_scoring, requests, scoring,
+from scorewise.plans import (features, maintenance, portfolio, preparation, profiling, raw_scoring, requests, scoring,
                              streams, training, wide_models)
 from scorewise.session import build_session
 
@@ -42,7 +42,8 @@ JOBS = {
         (preparation, ["load_transactions", "impute_median", "impute_mode", "one_hot_categories",
                        "fraud_value_roc_curve", "fraud_value_roc_auc", "approx_fraud_value_roc_auc",
                        "eda_report"]),
-        (streams, ["validate_request_stream", "score_request_stream", "credit_decision_stream"]),
+        (portfolio, ["customer_rfm_snapshot", "retrain_risk_models", "risk_backtest", "risk_migration", "score_drift_report"]),
+        (streams, ["validate_request_stream", "score_request_stream", "credit_decision_stream", "service_metrics_stream"]),
     ]
     for attr in names
 }

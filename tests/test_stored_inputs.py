@@ -36,7 +36,7 @@ def test_stream_jobs_equal_batch_jobs_on_folder_tables(spark, folder_tables):
 
 def test_labels_follow_a_table_overwritten_in_place(spark, small_dir, tmp_path):
     target = tmp_path / "transactions.parquet"
-    shutil.copy(f"{small_dir}/transactions.parquet", target)
+    shutil.copyfile(f"{small_dir}/transactions.parquet", target)
     first = training.class_balance(spark, str(tmp_path)).collect()
     some = spark.read.parquet(f"{small_dir}/transactions.parquet").where(F.xxhash64("CustomerId") % 2 == 0).toPandas()
     some.to_parquet(target, coerce_timestamps="us")
