@@ -152,23 +152,22 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
         F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"),
         F.any_value(F.when(long, segment_keys(F.col("line"), F.col("chars"), edits))).alias("keys"), F.any_value(F.when(long, letter_counts(F.col("line")))).alias("letters")))
 
-    # Short lines have no keys and so no row here.
+    # Short lines have no keys and so no row here. Up to here each line meets only the smallest and largest mark of a key.
     entries = distinct.select("mark", "letters", F.posexplode("keys").alias("slot", "key"))
-    own = entries.where(F.col("slot") <= edits).select("key", F.col("mark").alias("other"), F.col("letters").alias("its"))
-    # Lines that share a segment mostly differ in whole words elsewhere; their letters tell, before a pair becomes a row.
-    pairs = checkpointed(own.join(entries.withColumnRenamed("key", "probe"), (F.col("key") == F.col("probe")) & (F.col("mark") != F.col("other"))
-                                  & (letters_apart(F.col("letters"), F.col("its")) <= 2 * edits))
-                         .select(F.least("mark", "other").alias("a"), F.greatest("mark", "other").alias("b")).distinct())
-    wanted = checkpointed(distinct.join(pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct(), "mark")
-                          .select("mark", "first", "first.id", "first.pos"))
+    own, probes = entries.where(F.col("slot") <= edits).drop("slot"), entries.where(F.col("slot") > edits).drop("slot")
+    held = own.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high"))
+    probing = checkpointed(probes.join(held, "key").where("low != mark or high != mark").select("key", "mark", "letters"))
+    asked = probing.select("key").union(held.where("low != high").select("key")).distinct()
+    holding = checkpointed(own.join(asked, "key"))
+
+    seen = probing.union(holding.select("key", "mark", "letters"))
+    wanted = checkpointed(distinct.join(seen.select("mark").distinct(), "mark").select("mark", "first", "first.id", "first.pos"))
     texts = checkpointed(lines.join(_sent_if_short(wanted), ["mark", "id", "pos"]).dropDuplicates(["mark"]).select("mark", "first", "line"))
-    texts = texts.select("mark", F.struct("first", "line").alias("is"))
-    both = (pairs.join(texts.select(F.col("mark").alias("a"), F.col("is").alias("x")), "a")
-            .join(texts.select(F.col("mark").alias("b"), F.col("is").alias("y")), "b"))
-    # Few bytes but much work: spread by number, so that the pairs aren't gathered in one task.
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    similar = both.select("a", "b", "x", "y").repartition(parts, "a", "b").where(edits_within(F.col("x.line"), F.col("y.line"), edits))
-    later = similar.select(F.when(F.col("x.first") < F.col("y.first"), F.col("b")).otherwise(F.col("a")).alias("mark")).distinct()
+    x, y = (rows.join(texts, "mark").select("key", F.struct("mark", "letters", "first", "line").alias(name)) for rows, name in ((holding, "x"), (seen, "y")))
+    # Lines that share a segment mostly differ in whole words elsewhere; their letters tell, before the texts are compared. Both
+    # belong to the join, so that a group of lines with a common part gives rows only for lines that are similar.
+    near = (F.col("x.mark") != F.col("y.mark")) & (letters_apart(F.col("x.letters"), F.col("y.letters")) <= 2 * edits) & edits_within(F.col("x.line"), F.col("y.line"), edits)
+    later = x.join(y, (x["key"] == y["key"]) & near).select(F.when(F.col("x.first") < F.col("y.first"), F.col("y.mark")).otherwise(F.col("x.mark")).alias("mark")).distinct()
 
     repeated = checkpointed(distinct.join(later.withColumn("near", F.lit(True)), "mark", "left").where("n > 1 or near")
                             .select("mark", F.when(F.col("near").isNull(), F.col("first")).alias("kept")))

@@ -66,3 +66,12 @@ def test_other_lines_rows_and_columns_stay(spark):
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, [
         (1, f"a\n{line}\n", 7), (2, "b", 8), (2, "b", 8), (None, line, 9), (3, None, None), (4, "", 1)]))
     assert without_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_many_variants_of_one_line(spark):
+    # Each variant has another word replaced, so all share long parts; only those of the same place are within two characters.
+    words = [f"word{chr(97 + k)}" for k in range(26)]
+    lines = [" ".join([*words[:k], x, *words[k + 1:]]) for k in range(26) for x in ("number", "numbers", "different")]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    expected = {i for i, a in enumerate(lines) if any(_distance(a, b) <= 2 for b in lines[:i])}
+    assert len(expected) == 26 and {r.doc_id for r in repeated_lines(docs).collect()} == expected
