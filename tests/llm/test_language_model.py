@@ -11,7 +11,7 @@ from scorewise.llm import language_model as module
 from scorewise.llm.language_model import backoff_scores
 
 
-def _expected(rows, order=3):
+def _expected(rows, order=3, least=2):
     words = {i: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower()) for i, t in rows}
     texts = [("<s>", *x) for x in words.values() if x]
     count = Counter(x[k:k + n] for x in texts for n in range(1, order + 1) for k in range(len(x) - n + 1))
@@ -20,19 +20,19 @@ def _expected(rows, order=3):
     def score(x):
         if len(x) == 1:
             return count[x] / total
-        return count[x] / count[x[:-1]] if count[x] >= 2 else 0.4 * score(x[1:])
+        return count[x] / count[x[:-1]] if count[x] >= least else 0.4 * score(x[1:])
 
     return {i: (len(x), sum(math.log10(score(("<s>", *x)[max(0, k + 1 - order):k + 1])) for k in range(1, len(x) + 1))) for i, x in words.items()}
 
 
-@pytest.mark.parametrize("group_bytes,order", [(1 << 24, 3), (500, 3), (500, 2), (500, 1)])
-def test_equals_plain_counts(spark, monkeypatch, group_bytes, order):
+@pytest.mark.parametrize("group_bytes,order,least", [(1 << 24, 3, 2), (500, 4, 2), (500, 3, 3), (500, 2, 1), (500, 1, 2)])
+def test_equals_plain_counts(spark, monkeypatch, group_bytes, order, least):
     rng = random.Random(3)
     common = [f"é{k}" for k in range(60) for _ in range(61 - k)]
     rows = [(i, " ".join(rng.choices(common, k=rng.randint(0, 120)))) for i in range(150)] + [(900, None), (901, " .. "), (902, "é0 lone")]
     monkeypatch.setattr(module, "GROUP_BYTES", group_bytes)
-    got = {r.doc_id: r for r in backoff_scores(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, part string"), order=order).collect()}
-    expected = _expected(rows, order)
+    got = {r.doc_id: r for r in backoff_scores(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, part string"), order=order, least_count=least).collect()}
+    expected = _expected(rows, order, least)
     assert got.keys() == expected.keys()
     for i, (n, score) in expected.items():
         assert got[i].n_words == n and got[i].log_score == pytest.approx(score)
