@@ -14,6 +14,23 @@ def _normal(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
+def _level(line: Column) -> Column:
+    return F.length(F.translate(F.regexp_extract(line, MARKS, 0), " \t", ""))
+
+
+def _lines(text: str) -> Column:
+    """The lines of a text without those that introduce a quote: they end in "wrote:", and a deeper level follows.
+
+    An empty line may stand between the two.
+    """
+    def introduces(lines, line, i):
+        after = F.when(F.trim(F.get(lines, i + 1)) == "", F.get(lines, i + 2)).otherwise(F.get(lines, i + 1))
+        return line.rlike(ATTRIBUTION) & F.coalesce(_level(after) > _level(line), F.lit(False))
+
+    # The array of one item gives the lines a name, so that a text is split once.
+    return F.transform(F.array(F.split(text, "\n")), lambda lines: F.filter(lines, lambda line, i: ~introduces(lines, line, i)))[0]
+
+
 def passages(messages: DataFrame) -> DataFrame:
     """(scope, id, sent, level, mark, chars): every line and paragraph of messages by its depth of quotation.
 
@@ -21,9 +38,8 @@ def passages(messages: DataFrame) -> DataFrame:
     ones; its mark is a hash of its text in lower case with single spaces, so a quote may break lines
     elsewhere than the original.
     """
-    lines = messages.select("scope", "id", "sent", F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(~F.col("line").rlike(ATTRIBUTION))
-    marks = F.regexp_extract("line", MARKS, 0)
-    lines = lines.select("scope", "id", "sent", "pos", F.length(F.translate(marks, " \t", "")).alias("level"),
+    lines = messages.select("scope", "id", "sent", F.posexplode(_lines("text")).alias("pos", "line"))
+    lines = lines.select("scope", "id", "sent", "pos", _level(F.col("line")).alias("level"),
                          _normal(F.regexp_replace("line", MARKS, "")).alias("line"))
     message = Window.partitionBy("scope", "id").orderBy("pos")
     begins = (F.col("line") == "") | (F.col("level") != F.lag("level", 1, -1).over(message))
@@ -68,7 +84,7 @@ def linked_conversations(messages: DataFrame, id_column: str = "message_id", tex
             F.col("next").isNotNull().alias("moved")))
         open_steps = steps.where("moved").count()
         steps = steps.drop("moved")
-    own = F.filter(F.split("text", "\n"), lambda line: ~line.rlike(MARKS) & ~line.rlike(ATTRIBUTION))
+    own = F.filter(_lines("text"), lambda line: ~line.rlike(MARKS))
     return (messages.join(steps, ["scope", "id"])
             .select(F.col("scope").alias(scope_column), F.col("id").alias(id_column), "thread", "depth", F.col("sent").alias(sent_column), "parent", "n_quotes",
                     F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n")).alias(text_column)))

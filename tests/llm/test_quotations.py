@@ -24,6 +24,15 @@ def test_nested_quotes_give_the_reply_order(spark):
     assert [got["a", k].text for k in (2, 3, 4, 5, 6)] == ["Tuesday is fine.", "Good.", "Never.", "A new matter", ""]
 
 
+def test_lines_that_only_look_like_introductions_stay(spark):
+    # Made up for the test.
+    mails = [("m", 1, 1, "I checked my notes. This is what I wrote:\nMeet at nine.", ""),
+             ("m", 2, 2, "Ann wrote:\n\n> I checked my notes. This is what I wrote:\n> Meet at nine.\nFine. My aunt once wrote:", "")]
+    got = {r.message_id: r for r in linked_conversations(spark.createDataFrame(mails, SCHEMA)).collect()}
+    assert got[1].text == mails[0][3] and got[2].text == "Fine. My aunt once wrote:"
+    assert got[2].parent == 1 and got[2].n_quotes == 3  # two lines and the paragraph that they form
+
+
 def test_long_chains_and_empty_tables(spark):
     rows = [("m", i, i, (f"> line {i - 1}\n" if i else "") + f"line {i}", "") for i in range(70)]
     got = linked_conversations(spark.createDataFrame(rows, SCHEMA)).collect()
