@@ -27,8 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that stand in earlier ones up to two characters."""
-    return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without lines that stand in earlier ones up to two characters.
+
+    A document all of whose lines do goes too. One that was empty before stays.
+    """
+    had_text = docs.withColumn("__had_text", F.coalesce(F.trim("text") != "", F.lit(False)))
+    left = without_repeated_lines(had_text).where(~F.col("__had_text") | (F.trim("text") != "")).drop("__had_text")
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
