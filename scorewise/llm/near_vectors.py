@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -105,12 +106,33 @@ def _compare(cosine: float, dimension: int, pivots: int):
     return run
 
 
+def _links(classes: DataFrame, dimension: int, cosine: float) -> DataFrame:
+    """(a, links, b): for different vectors of one length, how many rows a links with in a unit of work, and another row b of its group."""
+    sample = classes.orderBy("mark_a", "mark_b").limit(SAMPLE).select("vector").toArrow()
+    pivots = spread_pivots(_unit(sample.column("vector"), dimension))
+    kind = classes.schema["vector"].dataType.simpleString()
+    described = checkpointed(classes.select("id", "copies", "vector").mapInArrow(
+        _describe(pivots), f"id long, copies long, vector {kind}, prefix array<int>, lists array<int>"))
+    entries = described.withColumn("list", F.explode("lists")).drop("lists")
+    # At most one row for every two pivots.
+    lengths = entries.groupBy("list").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    total = lengths.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
+    units = (entries.join(F.broadcast(lengths.drop("n")), "list")
+             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+             .withColumn("task", F.pmod(F.xxhash64("list", "low", "high"), F.lit(total // TASK_ENTRIES + 1))).drop("blocks", "other"))
+    return checkpointed(units.groupBy("task").applyInArrow(_compare(cosine, dimension, len(pivots)), "a long, links long, b long"))
+
+
 def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", cosine: float = 0.95) -> DataFrame:
     """(id, n_links, component, kept): links of cosine >= cosine between vectors, and what they connect.
 
     n_links counts the other rows linked with a row; component is the smallest id that links lead to
     and kept marks that row. Null, empty and zero vectors and those with null or non-finite components
-    link with nothing; neither do vectors whose length isn't the most frequent one.
+    link with nothing. Vectors of different lengths aren't compared; each length has an index of its own, so a
+    table should hold few lengths. The index is made for vectors of dozens of numbers: with a few only, reference
+    points lie so close together that near vectors can have different ones. Ids are whole numbers.
 
     Equal vectors are one class. A class is described by its six nearest of 256 pivots and entered in
     an inverted list for every two of them. Classes in the same list share at least two pivots and are
@@ -121,29 +143,11 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     fine = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = rows.withColumn("vector", F.when(fine & F.col("id").isNotNull(), F.col("vector")))
     valid = rows.where("vector is not null")
-    common = valid.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if common is None:
-        return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"),
-                           F.col("id").isNotNull().alias("kept"))
-    dimension, mark = common.n, [F.xxhash64("vector").alias("mark_a"), F.xxhash64(F.lit(1), "vector").alias("mark_b")]
-    valid = valid.where(F.size("vector") == dimension)
+    mark = [F.xxhash64("vector").alias("mark_a"), F.xxhash64(F.lit(1), "vector").alias("mark_b")]
     classes = checkpointed(valid.groupBy(*mark).agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")))
-    sample = classes.orderBy("mark_a", "mark_b").limit(SAMPLE).select("vector").toArrow()
-    pivots = spread_pivots(_unit(sample.column("vector"), dimension))
-
-    kind = classes.schema["vector"].dataType.simpleString()
-    described = checkpointed(classes.select("id", "copies", "vector").mapInArrow(
-        _describe(pivots), f"id long, copies long, vector {kind}, prefix array<int>, lists array<int>"))
-    entries = described.withColumn("list", F.explode("lists")).drop("lists")
-    # At most one row for every two pivots.
-    lengths = entries.groupBy("list").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-    total = lengths.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
-    units = (entries.join(F.broadcast(lengths.drop("n")), "list")
-             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-             .withColumn("task", F.pmod(F.xxhash64("list", "low", "high"), F.lit(total // TASK_ENTRIES + 1))).drop("blocks", "other"))
-    links = checkpointed(units.groupBy("task").applyInArrow(_compare(cosine, dimension, len(pivots)), "a long, links long, b long"))
+    lengths = classes.groupBy(F.size("vector").alias("n")).count().where("count > 1").orderBy("n").collect()
+    none = classes.where(F.lit(False)).select(F.col("id").alias("a"), F.col("copies").alias("links"), F.col("id").alias("b"))
+    links = reduce(DataFrame.union, (_links(classes.where(F.size("vector") == r.n), r.n, cosine) for r in lengths), none)
     linked = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "id")
     found = classes.select("mark_a", "mark_b", "id", "copies").join(linked, "id", "left").join(groups, "id", "left").select(

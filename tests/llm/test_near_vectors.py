@@ -50,6 +50,17 @@ def test_recall_at_the_threshold(spark):
     assert linked >= 0.97 * len(rows)
 
 
+def test_each_length_is_compared_with_itself(spark):
+    rng, rows = np.random.default_rng(2), []
+    for size in (32, 48, 48, 64):
+        v = rng.normal(size=size)
+        first = len(rows)
+        rows += [(first + k, (v + rng.normal(size=size) * 0.02).astype(np.float32).tolist(), 0) for k in range(3)]
+    rows.append((12, [1.0] * 40, 0))
+    got = {r[0]: tuple(r[1:]) for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: (2, i - i % 3, i % 3 == 0) for i in range(12)} | {12: (0, 12, True)}
+
+
 def test_empty_tables(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
     got = near_vectors(spark.createDataFrame([(1, None, 0), (None, [1.0], 0), (7, [2.0], 0), (7, [2.0], 0)], SCHEMA)).collect()
