@@ -150,19 +150,20 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     long = F.col("chars") >= least_chars
     distinct = checkpointed(lines.groupBy("mark").agg(
         F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"),
-        F.any_value(F.when(long, segment_keys(F.col("line"), F.col("chars"), edits))).alias("keys"), F.any_value(F.when(long, letter_counts(F.col("line")))).alias("letters")))
+        F.any_value(F.when(long, segment_keys(F.col("line"), F.col("chars"), edits))).alias("keys")))
 
     # Short lines have no keys and so no row here. Up to here each line meets only the smallest and largest mark of a key.
-    entries = distinct.select("mark", "letters", F.posexplode("keys").alias("slot", "key"))
+    entries = distinct.select("mark", F.posexplode("keys").alias("slot", "key"))
     own, probes = entries.where(F.col("slot") <= edits).drop("slot"), entries.where(F.col("slot") > edits).drop("slot")
     held = own.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high"))
-    probing = checkpointed(probes.join(held, "key").where("low != mark or high != mark").select("key", "mark", "letters"))
+    probing = checkpointed(probes.join(held, "key").where("low != mark or high != mark").select("key", "mark"))
     asked = probing.select("key").union(held.where("low != high").select("key")).distinct()
     holding = checkpointed(own.join(asked, "key"))
 
-    seen = probing.union(holding.select("key", "mark", "letters"))
+    seen = probing.union(holding.select("key", "mark"))
     wanted = checkpointed(distinct.join(seen.select("mark").distinct(), "mark").select("mark", "first", "first.id", "first.pos"))
-    texts = checkpointed(lines.join(_sent_if_short(wanted), ["mark", "id", "pos"]).dropDuplicates(["mark"]).select("mark", "first", "line"))
+    texts = checkpointed(lines.join(_sent_if_short(wanted), ["mark", "id", "pos"]).dropDuplicates(["mark"])
+                         .select("mark", "first", "line", letter_counts(F.col("line")).alias("letters")))
     x, y = (rows.join(texts, "mark").select("key", F.struct("mark", "letters", "first", "line").alias(name)) for rows, name in ((holding, "x"), (seen, "y")))
     # Lines that share a segment mostly differ in whole words elsewhere; their letters tell, before the texts are compared. Both
     # belong to the join, so that a group of lines with a common part gives rows only for lines that are similar.
