@@ -39,7 +39,7 @@ JOBS = {
         (wide_models, ["loan_amount_model"]),
         (raw_scoring, ["score_raw_features"]),
         (maintenance, ["export_customer_features", "upsert_customer_rfm"]),
-        (preparation, ["load_transactions", "impute_median", "impute_mode", "one_hot_categories",
+        (preparation, ["load_transactions", "clean_transactions", "impute_median", "impute_mode", "one_hot_categories",
                        "fraud_value_roc_curve", "fraud_value_roc_auc", "approx_fraud_value_roc_auc",
                        "eda_report"]),
         (portfolio, ["customer_rfm_snapshot", "retrain_risk_models", "risk_backtest", "risk_migration", "score_drift_report"]),

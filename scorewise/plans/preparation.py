@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewise.operators import cleaning
 from scorewise.operators import evaluation as ev
 from scorewise.operators import profiling as prof
 from scorewise.operators.preprocessing import MedianImputer, ModeImputer, OneHotCoder
-from scorewise.plans.sql_common import AMOUNT_SQL
+from scorewise.plans.sql_common import AMOUNT_SQL, EVENT_TIME_SQL
 from scorewise.plans.store import OUTPUT_GENERATION
 from scorewise.session import fingerprint, workspace_path
 from scorewise.sources import transactions as txs
@@ -28,6 +29,30 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(report.typed_path)
 
 
+def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the distinct cleaned transactions, with their copies counted and conflicting versions flagged; the written rows."""
+    key = fingerprint(read_transactions(spark, data_dir), OUTPUT_GENERATION)
+    path = workspace_path(spark, "outputs", "clean_transactions", key)
+    cleaning.clean_transactions(load_transactions(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+_CLEAN_CATEGORY_SQL = "translate(trim(ProductCategory, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+CLEAN_TRANSACTIONS_SQL = f"""
+WITH typed AS (
+  SELECT * REPLACE ({AMOUNT_SQL} AS Amount, {EVENT_TIME_SQL} AS TransactionStartTime, CAST(PricingStrategy AS INTEGER) AS PricingStrategy,
+         CAST(FraudResult AS INTEGER) AS FraudResult,
+         CASE WHEN {_CLEAN_CATEGORY_SQL} IN ('airtime', 'data_bundles', 'financial_services', 'movies', 'other', 'ticket', 'transport', 'tv', 'utility_bill')
+              THEN {_CLEAN_CATEGORY_SQL} ELSE ProductCategory END AS ProductCategory,
+         translate(trim(CurrencyCode, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS CurrencyCode)
+  FROM transactions
+  WHERE TransactionStartTime IS NULL OR TransactionStartTime IN ('', 'NA', 'N/A', 'null') OR {EVENT_TIME_SQL} IS NOT NULL),
+copies AS (SELECT *, count(*) AS n_copies FROM typed GROUP BY ALL)
+SELECT *, count(*) OVER (PARTITION BY TransactionId) > 1 AS conflicting FROM copies
+"""
+
+
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount and Value with NULL and NaN replaced by the column median."""
     tx = read_transactions(spark, data_dir)

@@ -1,10 +1,12 @@
 import pytest
 
+from scorewise.operators.cleaning import clean_transactions
 from scorewise.plans import features
 from scorewise.plans import preparation as jobs
 
 
 @pytest.mark.parametrize("name,sql,keys", [
+    ("clean_transactions", jobs.CLEAN_TRANSACTIONS_SQL, None),
     ("impute_median", jobs.IMPUTE_MEDIAN_SQL, None),
     ("impute_mode", jobs.IMPUTE_MODE_SQL, None),
     ("one_hot_categories", jobs.ONE_HOT_CATEGORIES_SQL, None),
@@ -17,6 +19,17 @@ def test_preparation_jobs_match_sql(spark, request, compare_with_sql, name, sql,
     compare_with_sql(getattr(jobs, name)(spark, data_dir), data_dir, sql, keys=keys, rel=1e-9, abs_tol=1e-12)
 
 
+def test_cleaned_rows_count_copies_and_flag_conflicts(spark):
+    # Made up for the test: a row sent again, one with another sign, and spellings of category and currency.
+    rows = [("a", " Airtime ", "ugx", 5.0), ("a", "airtime", "UGX ", 5.0), ("b", "TV", "UGX", None), ("b", "tv", "UGX", None),
+            ("b", "tv", "UGX", -1.0), ("c", " Pets", "UGX", 1.0), (None, None, None, None), (None, "tv", "UGX", 1.0)]
+    tx = spark.createDataFrame(rows, "TransactionId string, ProductCategory string, CurrencyCode string, Amount double")
+    once, twice = clean_transactions(tx).collect(), clean_transactions(tx.union(tx)).collect()
+    assert {tuple(r) for r in once} == {("a", "airtime", "UGX", 5.0, 2, False), ("b", "tv", "UGX", None, 2, True), ("b", "tv", "UGX", -1.0, 1, True),
+                                        ("c", " Pets", "UGX", 1.0, 1, False), (None, None, None, None, 1, False), (None, "tv", "UGX", 1.0, 1, False)}
+    assert {(*r[:4], 2 * r.n_copies, r.conflicting) for r in once} == {tuple(r) for r in twice}
+
+
 def test_approx_auc_within_bound(spark, medium_dir):
     exact = jobs.fraud_value_roc_auc(spark, medium_dir).first()
     approx = jobs.approx_fraud_value_roc_auc(spark, medium_dir).first()
