@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
+from scorewise.llm import near_duplicates as module
 from scorewise.llm.near_duplicates import linked_sets, near_duplicate_groups, super_min_hash
 
 
@@ -51,6 +52,13 @@ def test_groups_equal_brute_force(spark):
         assert got == _brute(rows, shingle, 80)
 
 
+def test_large_families_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_SHINGLES", 300)
+    rows = _texts(seed=8)
+    docs = spark.createDataFrame([(i, t) for i, t in rows], "doc_id long, text string")
+    assert {r[0]: tuple(r[1:]) for r in near_duplicate_groups(docs).collect()} == _brute(rows, 5, 80)
+
+
 def test_empty_table_repeated_rows_and_null_ids(spark):
     schema = "doc_id long, text string"
     assert near_duplicate_groups(spark.createDataFrame([], schema)).collect() == []
