@@ -9,20 +9,21 @@ by ``numTrees * 2^(maxDepth + 1)`` nodes and is checked - and broadcast to a
 For one leaf, the path-dependent value function is a product over the
 distinct features ``k`` on its path: ``o_k`` (does the row satisfy every split
 on ``k``?) when ``k`` is known, and ``z_k`` (the share of training cover that
-follows the path's splits on ``k``) when it is not.  The Shapley values of
-such a product game depend on the row only through the bit pattern of the
-``o_k``, so they are tabulated per leaf for every pattern in advance.
-Explaining a row is then: compute each leaf's pattern, look its contributions
-up, and add them per feature.  This is exact TreeSHAP (Lundberg, Erion and
+follows the path's splits on ``k``) when it is not.  The Shapley weights of
+such a product game are integrals of ``t^s (1 - t)^(d - 1 - s)``, so feature
+``k`` contributes ``value * (o_k - z_k)`` times the integral over 0..1 of the
+product of ``(1 - t) z_j + t o_j`` over the other features.  That polynomial is
+integrated exactly by a Gauss-Legendre rule with half as many points as the
+path has features, whatever the depth.  The result depends on the row only
+through the pattern of the ``o_k``; for shallow forests it is tabulated for
+every pattern in advance, which is faster.  This is exact TreeSHAP (Lundberg, Erion and
 Lee, "Consistent individualized feature attribution for tree ensembles",
 arXiv:1802.03888) restricted to the path-dependent, no-background case.
 """
 
 from __future__ import annotations
 
-import math
 import sys
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -30,14 +31,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Limits that keep the broadcast leaf table bounded.
+# Nodes that are read to the driver and broadcast as leaves.
 MAX_NODES = 5_000_000
+# Contributions are tabulated for every pattern up to this many cells, else computed for each row.
 MAX_TABLE_CELLS = 10_000_000
 
 
 class LeafTable:
     """Per leaf: feature index, interval (lo, hi] and cover share of each distinct path feature,
-    plus the tabulated contributions for every pattern of satisfied features."""
+    plus the contributions for every pattern of satisfied features if the forest is shallow."""
 
     def __init__(self, feature, lo, hi, zero, value, n_features):
         self.feature = feature          # (L, D) int, -1 for padding
@@ -48,32 +50,27 @@ class LeafTable:
         self.n_features = n_features
         self.depth = feature.shape[1]
         self.base_value = float(np.sum(value * np.prod(zero, axis=1)))
-        self.table = _pattern_table(zero, value, self.depth)  # (L, 2^D, D)
-
-
-def _shapley_weights(d: int) -> np.ndarray:
-    return np.array([math.factorial(s) * math.factorial(d - s - 1) / math.factorial(d) for s in range(d)])
-
-
-def _pattern_table(zero: np.ndarray, value: np.ndarray, d: int) -> np.ndarray:
-    n_leaves = zero.shape[0]
-    if n_leaves * (2 ** d) * d > MAX_TABLE_CELLS:
-        raise ValueError("forest too large to explain: lower the depth or the number of trees")
-    w = _shapley_weights(d)
-    table = np.zeros((n_leaves, 2 ** d, d))
-    for pattern in range(2 ** d):
-        o = np.array([(pattern >> k) & 1 for k in range(d)], dtype=float)
-        for k in range(d):
-            others = [j for j in range(d) if j != k]
-            total = np.zeros(n_leaves)
-            for size in range(d):
-                for subset in combinations(others, size):
-                    term = np.full(n_leaves, w[size])
-                    for j in others:
-                        term = term * (o[j] if j in subset else zero[:, j])
-                    total += term
-            table[:, pattern, k] = value * (o[k] - zero[:, k]) * total
-    return table
+        self.table = _pattern_table(zero, value, self.depth)  # (2^D, L, D) or None
+
+
+def leaf_contributions(satisfied: np.ndarray, zero: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Contribution of every path feature (..., L, D), given which of them a row satisfies (..., L, D)."""
+    points, weights = np.polynomial.legendre.leggauss((zero.shape[1] + 1) // 2)
+    total = np.zeros(np.broadcast_shapes(satisfied.shape, zero.shape))
+    for t, w in zip((points + 1) / 2, weights / 2):
+        factor = (1 - t) * zero + t * satisfied
+        before, after = np.ones_like(factor), np.ones_like(factor)
+        np.cumprod(factor[..., :-1], axis=-1, out=before[..., 1:])
+        after[..., :-1] = np.cumprod(factor[..., :0:-1], axis=-1)[..., ::-1]
+        total += w * before * after
+    return value[:, None] * (satisfied - zero) * total
+
+
+def _pattern_table(zero: np.ndarray, value: np.ndarray, d: int) -> np.ndarray | None:
+    if len(zero) * 2 ** d * d > MAX_TABLE_CELLS:
+        return None
+    patterns = (np.arange(2 ** d)[:, None] >> np.arange(d)) & 1
+    return leaf_contributions(patterns[:, None, :].astype(float), zero, value)
 
 
 def leaf_table_from_nodes(nodes: pd.DataFrame, n_features: int, n_trees: int, classification: bool) -> LeafTable:
@@ -157,14 +154,15 @@ def explain_matrix(leaf, x: np.ndarray, chunk_cells: int = 4_000_000) -> np.ndar
     onehot[np.arange(n_leaves * d)[flat >= 0], flat[flat >= 0]] = 1.0
     bits = (1 << np.arange(d)).astype(np.int64)
     step = max(1, chunk_cells // max(1, n_leaves * d))
-    leaf_idx = np.arange(n_leaves)[None, :, None]
-    k_idx = np.arange(d)[None, None, :]
+    leaf_idx = np.arange(n_leaves)[None, :]
     for start in range(0, n, step):
         xs = x[start:start + step]
         vals = xs[:, feat]                                   # (c, L, D)
         o = ((vals > lo) & (vals <= hi)) | pad               # padding always "satisfied"
-        pattern = (o.astype(np.int64) * bits).sum(axis=2)    # (c, L)
-        contrib = table[leaf_idx, pattern[:, :, None], k_idx]  # (c, L, D)
+        if table is None:
+            contrib = leaf_contributions(o.astype(float), t["zero"], t["value"])
+        else:
+            contrib = table[(o.astype(np.int64) * bits).sum(axis=2), leaf_idx]  # (c, L, D)
         out[start:start + step] = contrib.reshape(len(xs), -1) @ onehot
     return out
 

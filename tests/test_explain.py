@@ -93,3 +93,28 @@ def test_shap_frame_adds_up_to_prediction(spark, tmp_path):
     total = shap["base_value"] + shap[[f"{c}_contrib" for c in cols]].sum(axis=1)
     for k, t in zip(shap["k"], total):
         assert t == pytest.approx(probs[k], abs=1e-6)
+
+
+def test_deep_forest_on_many_features(spark, tmp_path, monkeypatch):
+    """Without a table of patterns: each tree's contributions equal brute force over the features it uses."""
+    monkeypatch.setattr(explain, "MAX_TABLE_CELLS", 0)
+    rng = np.random.default_rng(4)
+    xs = rng.normal(size=(70, 26))
+    y = (np.sin(3 * xs).sum(axis=1) > 0).astype(int)
+    cols = [f"f{i}" for i in range(26)]
+    df = spark.createDataFrame([(*map(float, x), int(t)) for x, t in zip(xs, y)], ", ".join(f"{c} double" for c in cols) + ", y int")
+    model = RandomForestClassifier(labelCol="y", numTrees=3, maxDepth=10, seed=2).fit(VectorAssembler(inputCols=cols, outputCol="features").transform(df))
+    model.save(str(tmp_path / "forest"))
+    nodes = explain.load_forest_nodes(spark, str(tmp_path / "forest"))
+    leaf = explain.leaf_table_from_nodes(nodes, 26, 3, True)
+    assert leaf.table is None and leaf.depth > 4
+    expected = np.zeros((3, 26))
+    for _, tree in nodes.groupby("treeID"):
+        used = sorted(set(tree.featureIndex[tree.leftChild >= 0]))
+        known = {r["id"]: r | {"_cover": sum(r["impurityStats"]), "_value": r["impurityStats"][1] / sum(r["impurityStats"])} for r in tree.to_dict("records")}
+        d = len(used)
+        for row, x in zip(expected, xs):
+            v = [_expected(known, 0, x, {f for k, f in enumerate(used) if s >> k & 1}) for s in range(1 << d)]
+            for k, f in enumerate(used):
+                row[f] += sum((v[s | 1 << k] - v[s]) / (d * math.comb(d - 1, s.bit_count())) for s in range(1 << d) if not s >> k & 1) / 3
+    assert explain.explain_matrix(leaf, xs[:3]) == pytest.approx(expected, abs=1e-9)
