@@ -34,3 +34,16 @@ def test_order_bucket_never_decreases(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     buckets = [r.b for r in df.select("x", order_bucket(df.x).alias("b")).orderBy("x").collect()]
     assert buckets == sorted(buckets)
+
+
+def test_values_that_crowd_in_one_bucket(spark):
+    # Made up for the test: 40,000 different values within a millionth of 1, and a group without a name.
+    rng = random.Random(5)
+    rows = [(None if i % 4 == 0 else "a", 1 + rng.random() * 1e-6) for i in range(40_000)] + [("a", 1e9), ("a", float("-inf"))]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.25, 0.5, 0.999]
+    got = {r.g: r for r in exact_quantiles(df, "x", probs, ["g"], buffered_group_rows=0).collect()}
+    for g in (None, "a"):
+        assert [got[g][f"q{i}"] for i in range(3)] == pytest.approx(np.quantile([x for h, x in rows if h == g], probs), rel=1e-15)
+    whole = exact_quantiles(df, "x", [0.5], buffered_group_rows=0).first()
+    assert whole.n == len(rows) and whole.q0 == pytest.approx(np.median([x for _, x in rows]), rel=1e-15)
