@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from scorewise.plans import (features, maintenance, portfolio, preparation, profiling, raw_scoring, requests, scoring,
+from scorewise.plans import (features, fraud_model, maintenance, portfolio, preparation, profiling, raw_scoring, requests, scoring,
                              streams, training, wide_models)
 from scorewise.session import build_session
 
@@ -37,6 +37,7 @@ JOBS = {
         (scoring, ["score_rfm_requests", "portfolio_risk_count", "shap_values", "credit_decisions",
                    "score_all_customers"]),
         (wide_models, ["loan_amount_model"]),
+        (fraud_model, ["train_fraud_model"]),
         (raw_scoring, ["score_raw_features"]),
         (maintenance, ["export_customer_features", "upsert_customer_rfm"]),
         (preparation, ["load_transactions", "clean_transactions", "impute_median", "impute_mode", "one_hot_categories",

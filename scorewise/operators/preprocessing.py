@@ -18,9 +18,11 @@ values are ordinary params, so the stages save and load inside a
 
 from __future__ import annotations
 
+import json
+
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -30,9 +32,6 @@ from pyspark.sql import types as T
 
 from scorewise.operators.quantiles import exact_quantiles
 
-# Guard for one-hot coding: the fitted category list lives in the model.
-MAX_CATEGORIES = 10_000
-
 
 class _ColumnsParams(HasInputCols, HasOutputCols):
     def _pairs(self):
@@ -164,36 +163,32 @@ class ModeImputer(Estimator, _ColumnsParams, DefaultParamsReadable, DefaultParam
 class OneHotCoderModel(Model, _ColumnsParams, DefaultParamsReadable, DefaultParamsWritable):
     categories = Param(Params._dummy(), "categories", "sorted fitted categories per column (as text)",
                        typeConverter=TypeConverters.identity)
-    asVector = Param(Params._dummy(), "asVector", "emit one ML vector per column instead of an int array",
-                     typeConverter=TypeConverters.toBoolean)
 
     @keyword_only
-    def __init__(self, inputCols=None, outputCols=None, categories=None, asVector=False):
+    def __init__(self, inputCols=None, outputCols=None, categories=None):
         super().__init__()
-        self._setDefault(asVector=False)
         self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         cols = {}
-        as_vec = self.getOrDefault(self.asVector)
         for (c, o), cats in zip(self._pairs(), self.getOrDefault(self.categories)):
+            # One literal for the whole list keeps the plan small for any number of categories.
+            known = F.from_json(F.lit(json.dumps(cats)), "array<string>")
             text = F.col(c).cast("string")
-            bits = [F.coalesce((text == F.lit(v)).cast("int"), F.lit(0)) for v in cats]
-            arr = F.array(*bits) if bits else F.array().cast("array<int>")
-            cols[o] = array_to_vector(arr.cast("array<double>")) if as_vec else arr
+            cols[o] = F.transform(known, lambda v: F.coalesce((text == v).cast("int"), F.lit(0)))
         return df.withColumns(cols)
 
 
 class OneHotCoder(Estimator, _ColumnsParams, DefaultParamsReadable, DefaultParamsWritable):
-    """One 0/1 entry per distinct non-null value seen in fitting, sorted; unseen values give zeros."""
+    """An array with a 0/1 entry per distinct non-null value seen in fitting, sorted; unseen values give zeros.
 
-    asVector = Param(Params._dummy(), "asVector", "emit one ML vector per column instead of an int array",
-                     typeConverter=TypeConverters.toBoolean)
+    The arrays are as long as the list of categories. Models take :func:`sparse_one_hot` instead, whose rows
+    hold one number however many categories there are.
+    """
 
     @keyword_only
-    def __init__(self, inputCols=None, outputCols=None, asVector=False):
+    def __init__(self, inputCols=None, outputCols=None):
         super().__init__()
-        self._setDefault(asVector=False)
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> OneHotCoderModel:
@@ -201,12 +196,16 @@ class OneHotCoder(Estimator, _ColumnsParams, DefaultParamsReadable, DefaultParam
         types = {f.name: f.dataType for f in df.schema.fields}
         cats = []
         for c in ins:
-            vals = df.where(F.col(c).isNotNull()).select(c).distinct()
-            numeric = isinstance(types[c], T.NumericType)
-            rows = vals.orderBy(c).limit(MAX_CATEGORIES + 1).collect()
-            if len(rows) > MAX_CATEGORIES:
-                raise ValueError(f"column {c} has more than {MAX_CATEGORIES} categories")
-            values = [r[0] for r in rows]
-            cats.append([str(v) for v in (values if numeric else sorted(values))])
-        return OneHotCoderModel(inputCols=ins, outputCols=self.getOutputCols(), categories=cats,
-                                asVector=self.getOrDefault(self.asVector))
+            values = [r[0] for r in df.where(F.col(c).isNotNull()).select(c).distinct().collect()]
+            cats.append([str(v) for v in sorted(values)] if isinstance(types[c], T.NumericType) else sorted(map(str, values)))
+        return OneHotCoderModel(inputCols=ins, outputCols=self.getOutputCols(), categories=cats)
+
+
+def sparse_one_hot(columns: list[str], outputs: list[str]) -> list[Estimator]:
+    """Pipeline stages that code each text column as a sparse 0/1 vector; null and unseen values share the last place."""
+    named, places = [f"{o}_named" for o in outputs], [f"{o}_place" for o in outputs]
+    # MLlib refuses categories without a name, so each gets a first character.
+    names = ", ".join(f"concat('=', `{c}`) AS `{n}`" for c, n in zip(columns, named))
+    return [SQLTransformer(statement=f"SELECT *, {names} FROM __THIS__"),
+            StringIndexer(inputCols=named, outputCols=places, stringOrderType="alphabetAsc", handleInvalid="keep"),
+            OneHotEncoder(inputCols=places, outputCols=outputs, dropLast=False)]

@@ -41,8 +41,12 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     small = [c for c, k in counts.items() if k < 2]
     if small:
         raise ValueError(f"classes {small} have fewer than 2 members")
-    quotas = class_quotas(counts, test_share)
+    return lowest_hashes(df, label, key, class_quotas(counts, test_share), seed).withColumn(
+        split_col, F.when(F.col("in_test"), F.lit("test")).otherwise(F.lit("train"))).drop("in_test")
 
+
+def lowest_hashes(df: DataFrame, label: str, key: str, quotas: dict, seed: int) -> DataFrame:
+    """Adds in_test: true for the quota of rows with the lowest hashes of their key in each class."""
     h = F.xxhash64(F.lit(seed), F.col(key).cast("string"))
     rows = df.withColumn("_h", h).withColumn("_b", F.shiftright("_h", _BUCKET_SHIFT))
     quota = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))])
@@ -63,5 +67,19 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     boundary = boundary.withColumn("_test", rank <= F.col("_need"))
     others = flagged.where(~in_cut | F.col("_cut_b").isNull()).withColumn("_test", F.coalesce(below, F.lit(False)))
     out = boundary.unionByName(others)
-    return (out.withColumn(split_col, F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")))
-            .drop("_h", "_b", "_cut_b", "_need", "_test"))
+    return out.withColumnRenamed("_test", "in_test").drop("_h", "_b", "_cut_b", "_need")
+
+
+def grouped_split(df: DataFrame, group: str, positive: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Adds in_test so that all rows of a group are on one side; repeatable for a seed.
+
+    The groups with a positive row and the other groups are split apart, each by the test share to the nearest
+    group. Rows without a group (NULL) form one.
+    """
+    groups = df.groupBy(F.struct(group).alias("_group")).agg(F.max(F.coalesce(positive, F.lit(False))).alias("_positive"))
+    groups = groups.withColumn("_key", F.col("_group")[group]).persist()  # counted, cut and marked below
+    quotas = {r["_positive"]: round(test_share * r["count"]) for r in groups.groupBy("_positive").count().collect()}
+    if not quotas:
+        return df.withColumn("in_test", F.lit(False))
+    sides = lowest_hashes(groups, "_positive", "_key", quotas, seed).select("_group", "in_test")
+    return df.withColumn("_group", F.struct(group)).join(sides, "_group").drop("_group")

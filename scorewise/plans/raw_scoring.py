@@ -4,7 +4,7 @@ The pipeline is fitted on transaction rows: each row is described by its
 customer's Recency, Frequency and Monetary, its own calendar parts and its
 channel, category, pricing code and provider, and labelled with the
 customer's proxy risk label.  Numbers get median fill and z-scaling,
-categories get mode fill and one-hot coding (unseen values code as zeros),
+categories get mode fill and one-hot coding (unseen values have a place that training leaves at zero),
 and a logistic regression gives the probability.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from scorewise.functions import scoring as sf
 from scorewise.functions import time as tf
 from scorewise.operators.joins import join_customer_attributes
-from scorewise.operators.preprocessing import MedianImputer, ModeImputer, OneHotCoder, ZScoreScaler
+from scorewise.operators.preprocessing import MedianImputer, ModeImputer, ZScoreScaler, sparse_one_hot
 from scorewise.operators.scoring import positive_probability
 from scorewise.plans.store import load_pipeline, model_store, table_exists
 from scorewise.plans.training import labelled_customers
@@ -48,7 +48,7 @@ def raw_feature_pipeline(n_train: int) -> Pipeline:
         MedianImputer(inputCols=NUMERIC, outputCols=filled),
         ZScoreScaler(inputCols=filled, outputCols=scaled),
         ModeImputer(inputCols=CATEGORICAL, outputCols=moded),
-        OneHotCoder(inputCols=moded, outputCols=coded, asVector=True),
+        *sparse_one_hot(moded, coded),
         VectorAssembler(inputCols=scaled + coded, outputCol="features"),
         # A light L2 penalty on standardised inputs keeps L-BFGS well conditioned when the
         # proxy label is nearly separable by the customer features.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewise.session import fingerprint, workspace_path
 
 # Bump when model definitions change so that older artefacts are not reused.
-MODEL_GENERATION = "risk-models-4"
+MODEL_GENERATION = "risk-models-5"
 # Bump when the layout or meaning of written job outputs changes.
 OUTPUT_GENERATION = "outputs-1"
 

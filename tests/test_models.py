@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from scorewise.functions import scoring as sf
 from scorewise.operators import clustering as clu
+from scorewise.operators import features as feat
 from scorewise.operators import split as sp
 from scorewise.operators.preprocessing import MedianImputer, ModeImputer, OneHotCoder, ZScoreScaler
-from scorewise.plans import scoring, training
-from scorewise.sources.tables import read_transactions
+from scorewise.plans import scoring, training, wide_models
+from scorewise.sources.tables import read_feature_spec, read_transactions
 
 
 @pytest.fixture(scope="module")
@@ -121,7 +122,7 @@ def test_scoring_laws_and_reload(spark, small_dir, trained):
     assert not scored.duplicated(["request_id", "position"]).any()
     store = training.ensure_models(spark, read_transactions(spark, small_dir))
     model, name, _ = training.load_winner(spark, store)
-    again = PipelineModel.load(f"{store}/{name}")
+    again = PipelineModel.load(f"{training.current_run(spark, store)['folder']}/{name}")
     df = spark.createDataFrame([(10.0, 5.0, 2000.0), (5.0, 20.0, 10000.0), (10.0, 5.0, 2000.0)],
                                "Recency double, Frequency double, Monetary double")
     a = [float(r.probability[1]) for r in model.transform(df).collect()]
@@ -154,7 +155,7 @@ def test_shap_values_add_up(spark, small_dir, trained):
     assert shap.base_value.nunique() == 1
     tx = read_transactions(spark, small_dir)
     store = training.ensure_models(spark, tx)
-    forest = PipelineModel.load(f"{store}/{training.FOREST}")
+    forest = training.load_candidate(spark, store, training.FOREST)
     probs = forest.transform(training.split_customers(spark, tx, store)).select(
         "CustomerId", F.col("probability")).toPandas()
     probs["p"] = probs.probability.map(lambda v: float(v[1]))
@@ -199,3 +200,16 @@ def test_raw_feature_pipeline_handles_unseen_and_missing(spark, small_dir):
     recs = spark.createDataFrame([(r[0], None, *r[2:]) for r in rows], schemas.FEATURE_RECORDS)
     out = raw_scoring.score_feature_records(model, recs).collect()
     assert all(r.error is None and 0 <= r.risk_probability <= 1 for r in out)
+
+
+def test_loan_amounts_follow_what_low_risk_customers_transact(spark, small_dir):
+    tx = read_transactions(spark, small_dir)
+    spec = feat.feature_spec_rows(read_feature_spec(spark, small_dir))
+    store = wide_models.ensure_wide_models(spark, tx, spec)
+    _, amount = wide_models.load_wide_models(spark, store)
+    rows = amount.transform(wide_models.wide_training_table(spark, tx, spec, store)).where("Risk_Label = 0").select(
+        "Total_Value", "amount_estimate").toPandas().astype(float)
+    left = ((rows.Total_Value - rows.amount_estimate) ** 2).sum() / ((rows.Total_Value - rows.Total_Value.mean()) ** 2).sum()
+    assert left < 0.5 and rows.amount_estimate.between(rows.Total_Value.min(), rows.Total_Value.max()).all()
+    listed = wide_models.loan_amount_model(spark, small_dir).toPandas()
+    assert len(listed) == 23 and listed.importance.sum() == pytest.approx(1) and not listed.feature.str.contains("Value|Total_Amount").any()
