@@ -8,32 +8,39 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scorewise.llm.components import checkpointed
 from scorewise.llm.licenses import word_rarity
 from scorewise.llm.words import NOT_ALPHANUMERIC, WordHasher, shingles, small_batches
 
 #: Share of an item's words that a passage holds in their order, and share of its last sentence's words.
 SAME_WORDS, SAME_ANSWER = 0.7, 0.6
-#: Dimensions of the latent space, and about how many passages of the documents it is fitted on.
-RANK, FIT_PASSAGES = 100, 20_000
+#: Dimensions of the latent space, and the length of the passages it is fitted on, in lengths of an item.
+RANK, WIDE = 100, 16
+#: Passages whose weight all texts together have at most in the fit, and how many are multiplied at once.
+MOST_WEIGHT, PASSAGES_AT_ONCE = 20_000, 256
 #: Cosine in the latent space from which a passage is compared with an item.
 NEAR = 0.6
 #: Words that are added up before passages are formed from them, and how many such blocks are in memory at once.
 BLOCK, BLOCKS_AT_ONCE = 4, 4_000
-CHARACTERS_A_WORD = 6
 #: Items with fewer words are only looked for word for word; more items than this are searched for in several passes.
 LEAST_WORDS, ITEMS_A_PASS = 8, 5000
 
 
-def common_subsequence(a: list[int], b: list[int]) -> int:
-    """Length of the longest common subsequence, with a column of the table as the bits of one number."""
+def word_places(text: list[int]) -> dict[int, int]:
+    """The places of each word of a text, as the bits of one number."""
     places: dict[int, int] = {}
-    for i, x in enumerate(a):
+    for i, x in enumerate(text):
         places[x] = places.get(x, 0) | 1 << i
+    return places
+
+
+def common_subsequence(a: list[int], b: list[int], places: dict[int, int] | None = None) -> int:
+    """Length of the longest common subsequence, with a column of the table as the bits of one number; places are those of a's words."""
+    places = places or word_places(a)
     full = row = (1 << len(a)) - 1
     for x in b:
-        match = row & places.get(x, 0)
-        row = (row + match | row - match) & full
+        if x in places:
+            match = row & places[x]
+            row = (row + match | row - match) & full
     return len(a) - row.bit_count()
 
 
@@ -48,14 +55,7 @@ class Items:
         self.texts = [[number[w] for w in text] for _, text, _ in rows]
         self.answers = [[number[w] for w in answer] for _, _, answer in rows]
         self.sizes = np.array([len(t) for t in self.texts])
-
-    def vectors(self, passages: list[np.ndarray]) -> np.ndarray:
-        """TF-IDF rows of unit length; words that no item has are left out."""
-        out = np.zeros((len(passages), len(self.words)))
-        for row, passage in zip(out, passages):
-            np.add.at(row, passage[passage >= 0], 1)
-        out *= self.weights
-        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
+        self.places = [(word_places(t), word_places(a)) for t, a in zip(self.texts, self.answers)]
 
 
 def _numbering(items: Items):
@@ -78,64 +78,60 @@ def _numbering(items: Items):
     return number
 
 
-def _passages(items: Items, length: int):
-    """Each text as passages of so many words, one after the other."""
-    def run(batches):
-        number = _numbering(items)
-        for batch in small_batches(batches, "text"):
-            numbers, offsets = number(batch.column("text"))
-            rows = [numbers[k:min(k + length, b)].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()) for k in range(a, b, length)]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["words"])
-    return run
-
+def _gram(passage: np.ndarray, numbers: np.ndarray, weights: np.ndarray, directions: np.ndarray, out: np.ndarray) -> None:
+    """Add X'X @ directions to out, where X has a TF-IDF row of unit length for each passage; passage rises."""
+    first, column = 0, np.zeros(len(weights), np.int64)
+    while first < len(passage):
+        last = int(np.searchsorted(passage, passage[first] + PASSAGES_AT_ONCE))
+        words = np.flatnonzero(np.bincount(numbers[first:last], minlength=len(weights)))
+        column[words] = np.arange(len(words))
+        cell = (passage[first:last] - passage[first]) * len(words) + column[numbers[first:last]]
+        rows = np.bincount(cell, minlength=PASSAGES_AT_ONCE * len(words)).reshape(-1, len(words)).astype(np.float32) * weights[words]
+        rows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-12)[:, None]
+        out[words] += rows.T @ (rows @ directions[words])
+        first = last
 
-def _numbers(column) -> list[np.ndarray]:
-    return [np.frombuffer(x, np.int32) for x in column.to_pylist()]
 
+def latent_space(documents: DataFrame, items: Items, rank: int = RANK) -> np.ndarray:
+    """The leading right singular vectors (words x rank) of the TF-IDF rows of the items and of all texts' passages.
 
-def _summed(passages: DataFrame, product, rows: int, columns: int) -> np.ndarray:
-    """The sum over all batches of passages of product(batch), a matrix; Spark adds it up in blocks of rows."""
-    height = 256
+    A randomised decomposition in one pass (Nystrom): the words' product matrix times random directions holds what is
+    needed to rebuild its leading part. Only matrices with a row per word of the items leave Spark. If the texts have more than
+    MOST_WEIGHT passages, all of them together weigh as much as so many, so that the items keep their part in the space.
+    """
+    height, length = 64, WIDE * int(np.median(items.sizes))
+    weights = items.weights.astype(np.float32)
+    directions = np.random.default_rng(0).normal(size=(len(items.words), min(rank + 20, len(items.words)))).astype(np.float32)
 
     def partial(batches):
-        total = np.zeros((rows, columns))
-        for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                total += product(_numbers(batch.column("words").slice(k, 500)))
-        blocks = [total[k:k + height].tobytes() for k in range(0, rows, height)]
+        number, total, passages = _numbering(items), np.zeros(directions.shape), 0
+        for batch in small_batches(batches, "text"):
+            numbers, offsets = number(batch.column("text"))
+            counts = np.diff(offsets)
+            begin = np.concatenate([[0], np.cumsum(-(-counts // length))])
+            at = np.flatnonzero(numbers >= 0)
+            owner = np.repeat(np.arange(len(counts)), counts)[at]
+            _gram(begin[owner] + (at - offsets[owner]) // length, numbers[at], weights, directions, total)
+            passages += int(begin[-1])
+        blocks = [total[k:k + height].astype(np.float32).tobytes() for k in range(0, len(total), height)] + [np.array([passages], np.float32).tobytes()]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int64()), pa.array(blocks, pa.binary())], names=["block", "part"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py()) for x in table.column("part"))
+        total = sum(np.frombuffer(x.as_py(), np.float32).astype(float) for x in table.column("part"))
         return pa.table({"block": table.column("block")[:1], "part": pa.array([total.tobytes()], pa.binary())})
 
-    parts = passages.mapInArrow(partial, "block long, part binary").groupBy("block").applyInArrow(add, "block long, part binary")
-    total = [np.frombuffer(r.part).reshape(-1, columns) for r in sorted(parts.collect())]
-    return np.concatenate(total) if total else np.zeros((rows, columns))
-
-
-def latent_space(passages: DataFrame, items: Items, rank: int = RANK) -> np.ndarray:
-    """The leading right singular vectors (words x rank) of the TF-IDF rows of passages and items.
-
-    A randomised singular value decomposition: the rows' products with random directions span the space,
-    in which a small matrix is then decomposed. Only matrices with a row per word of the items leave Spark.
-    """
-    own = items.vectors([np.array(t) for t in items.texts])
-    width = min(rank + 10, len(items.words))
-    directions = np.random.default_rng(0).normal(size=(len(items.words), width))
-
-    def spread(texts):
-        rows = items.vectors(texts)
-        return rows.T @ (rows @ directions)
-
-    basis = np.linalg.qr(_summed(passages, spread, len(items.words), width) + own.T @ (own @ directions))[0]
-
-    def core(texts):
-        rows = items.vectors(texts) @ basis
-        return rows.T @ rows
-
-    values, vectors = np.linalg.eigh(_summed(passages, core, width, width) + (own @ basis).T @ (own @ basis))
-    return basis @ vectors[:, np.argsort(-values)[:rank]]
+    product = np.zeros(directions.shape)
+    parts = documents.select("text").mapInArrow(partial, "block long, part binary").groupBy("block").applyInArrow(add, "block long, part binary")
+    *blocks, passages = [np.frombuffer(r.part) for r in sorted(parts.collect())] or [np.zeros(1)]
+    if blocks:
+        product += np.concatenate(blocks).reshape(product.shape) * min(1, MOST_WEIGHT / max(passages[0], 1))
+    _gram(np.repeat(np.arange(len(items.texts)), items.sizes), np.concatenate([np.array(t) for t in items.texts]), weights, directions, product)
+    # A small multiple of the unit matrix is added for the time of the decomposition, which makes it stable.
+    product += 1e-6 * np.linalg.norm(product) * directions
+    core = directions.T @ product
+    values, vectors = np.linalg.eigh((core + core.T) / 2)
+    kept = values > 1e-9 * values[-1]
+    return np.linalg.svd(product @ (vectors[:, kept] / np.sqrt(values[kept])), full_matrices=False)[0][:, :rank]
 
 
 def _windows(items: Items, space: np.ndarray):
@@ -146,22 +142,25 @@ def _windows(items: Items, space: np.ndarray):
     half its length on both sides, unless it has too few of the item's words to hold it.
     """
     places = np.concatenate([items.weights[:, None] * space, np.zeros((1, space.shape[1]))]).astype(np.float32)  # -1 is the last row
-    unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
-    own = unit(np.stack([places[t].sum(axis=0) for t in items.texts]))
+    norms = lambda x: np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-9)[:, None]
+    own = np.stack([places[t].sum(axis=0) for t in items.texts])
+    own /= norms(own)
     lengths, group = np.unique(np.round(2 * np.log2(items.sizes)), return_inverse=True)
     widths = np.maximum(1, np.round(2 ** (lengths / 2) / BLOCK)).astype(int)
     widest = int(widths.max())
     # Marks at hashes of (item, word); a false mark only lets a passage through to the full comparison.
-    mark = lambda item, word: (item * 40_503 + word * 2_654_435 + 1) & 0x3FFFFF
-    marks = np.zeros(1 << 22, bool)
+    size, rng = 1 << int(64 * items.sizes.sum()).bit_length(), np.random.default_rng(1)
+    codes = np.concatenate([rng.integers(1, size, len(items.words)), [0]]).astype(np.int32)
+    turns, marks = rng.integers(0, size, len(items.texts)).astype(np.int32), np.zeros(size, bool)
     for i, text in enumerate(items.texts):
-        marks[mark(i, np.array(text))] = True
+        marks[codes[text] ^ turns[i]] = True
 
     def find(numbers, offsets):
         counts = np.diff(offsets)
         # Empty blocks after each text keep passages from reaching into the next one.
         blocks = -(-counts // BLOCK) + widest
         begin = np.concatenate([[0], np.cumsum(blocks)])
+        spans = np.concatenate([codes[numbers], np.zeros(2 * items.sizes.max(), np.int32)])
         at = np.flatnonzero(numbers >= 0)
         owner = np.repeat(np.arange(len(counts)), counts)[at]
         block = begin[owner] + (at - offsets[owner]) // BLOCK
@@ -180,19 +179,19 @@ def _windows(items: Items, space: np.ndarray):
                 # A passage that holds an item has enough words that some item has.
                 enough = held[np.minimum(start + width, begin[-1])] - held[start] >= SAME_WORDS / 2 * width * BLOCK
                 start = start[enough & (inner[low:high] % max(1, width // 4) == 0)]
-                vectors = unit(sums[start - low + width] - sums[start - low])
-                cosines = vectors @ own[members].T
-                rows, columns = np.nonzero(cosines >= NEAR)
-                for part in range(0, len(rows), 10_000):
-                    row, column = rows[part:part + 10_000], columns[part:part + 10_000]
+                passages = sums[start - low + width] - sums[start - low]
+                cosines = passages @ own[members].T / norms(passages)
+                near = np.flatnonzero(cosines >= NEAR)
+                span = np.lib.stride_tricks.sliding_window_view(spans, 2 * items.sizes[members].max())
+                for part in range(0, len(near), 10_000):
+                    row, column = np.divmod(near[part:part + 10_000], len(members))
                     item, doc = members[column], np.searchsorted(begin, start[row], side="right") - 1
-                    size = items.sizes[item]
-                    first = np.maximum(0, inner[start[row]] * BLOCK - size // 2)
-                    end = np.minimum(first + 2 * size, counts[doc])
-                    place = first[:, None] + np.arange(2 * size.max())
-                    word = np.where(place < end[:, None], numbers[np.minimum(offsets[doc][:, None] + place, len(numbers) - 1)], -1)
-                    shared = (marks[mark(item[:, None], word)] & (word >= 0)).sum(axis=1)
-                    held_by = shared >= SAME_WORDS * size - 1e-9
+                    first = np.maximum(0, inner[start[row]] * BLOCK - items.sizes[item] // 2)
+                    least, end = SAME_WORDS * items.sizes[item] - 1e-9, np.minimum(first + 2 * items.sizes[item], counts[doc])
+                    shared = marks[span[offsets[doc] + first] ^ turns[item, None]]
+                    held_by = np.flatnonzero(np.count_nonzero(shared, axis=1) >= least)
+                    inside = np.arange(shared.shape[1]) < (end - first)[held_by, None]
+                    held_by = held_by[np.count_nonzero(shared[held_by] & inside, axis=1) >= least[held_by]]
                     yield from zip(*(x[held_by].tolist() for x in (doc, first, end, item, cosines[row, column])))
     return find
 
@@ -205,10 +204,10 @@ def _search(items: Items, space: np.ndarray):
             (numbers, offsets), ids, rows = number(batch.column("text")), batch.column("id"), []
             for doc, start, end, item, cosine in find(numbers, offsets):
                 text = numbers[offsets[doc] + start:offsets[doc] + end].tolist()
-                share = common_subsequence(items.texts[item], text) / len(items.texts[item])
+                share = common_subsequence(items.texts[item], text, items.places[item][0]) / len(items.texts[item])
                 if share < SAME_WORDS:
                     continue
-                answer = common_subsequence(items.answers[item], text) / len(items.answers[item])
+                answer = common_subsequence(items.answers[item], text, items.places[item][1]) / len(items.answers[item])
                 if answer >= SAME_ANSWER:
                     rows.append((ids[doc].as_py(), items.ids[item], start, cosine, share, answer))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
@@ -248,7 +247,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str =
     A passage holds an item if at least 70 % of the item's words stand in it in their order, and so do 60 % of the
     words of its last sentence, which gives the answer. start is the first word of the place compared. Candidates are the
     passages of all texts whose cosine to an item, in a latent space of TF-IDF weights, is 0.6 or more. The space
-    is fitted on the items and about 20,000 passages, from documents chosen by a hash of their ids; every text is searched.
+    is fitted on the items and on all words of all texts.
 
     Words are runs of ASCII letters and digits and non-ASCII characters, with A-Z in lower case. Items of
     fewer than 8 words are held only by texts that have them word for word. Null texts hold nothing; rows with a null id are left out.
@@ -267,17 +266,12 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str =
     found = documents.sparkSession.createDataFrame([], schema)
     if short:
         found = docs.mapInArrow(_word_for_word(short), schema)
-    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0 if passes else 0
     for k in range(passes):
         rows = [tuple(r) for r in known.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).sort("item", "text").collect()]
         if not rows:
             continue
         items = Items(rows, word_rarity(docs, sorted({w for _, text, _ in rows for w in text})))
-        length = int(np.median(items.sizes))
-        share = FIT_PASSAGES * length * CHARACTERS_A_WORD / max(characters, 1)
-        sample = docs if share >= 1 else docs.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-        passages = checkpointed(sample.mapInArrow(_passages(items, length), "words binary"))
-        found = found.union(docs.mapInArrow(_search(items, latent_space(passages, items)), schema))
+        found = found.union(docs.mapInArrow(_search(items, latent_space(docs, items)), schema))
     best = F.max_by(F.struct("start", "cosine", "same_words", "same_answer"), F.struct("same_words", "cosine", -F.col("start")))
     return found.groupBy(F.col("id").alias(id_column), F.col("item").alias(item_column)).agg(best.alias("best")).select(id_column, item_column, "best.*")
 

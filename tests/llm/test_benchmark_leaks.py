@@ -84,3 +84,20 @@ def test_finds_reworded_items(spark):
     found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                             spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string"))
     assert sum(r.doc_id == r.item_id for r in found.collect()) >= 0.9 * len(items)
+
+
+def test_latent_space_is_fitted_on_all_texts(spark):
+    # Made up for the test: with other ids, the same texts give the same cosines, though they are far more than 20,000 passages.
+    rng = random.Random(10)
+    text = lambda n: " ".join(f"w{int(200 * rng.random() ** 2)}" for _ in range(n))
+    items = [(i, text(9)) for i in range(20)]
+    texts = [f"{text(3000)} {item} {text(3000)}" for _, item in items * 4]
+    known = spark.createDataFrame(items, "item_id long, text string")
+
+    def cosines(first):
+        found = benchmark_leaks(spark.createDataFrame([(first + i, t) for i, t in enumerate(texts)], "doc_id long, text string"), known)
+        return {(r.doc_id - first, r.item_id, r.start): r.cosine for r in found.collect()}
+
+    one, other = cosines(0), cosines(1000)
+    assert len(one) >= len(texts) and one.keys() == other.keys()
+    assert max(abs(one[k] - other[k]) for k in one) < 1e-4
