@@ -90,3 +90,9 @@ def test_files_with_another_order_of_columns_are_not_mixed_up(spark, tmp_path):
     frame[HEADER[::-1]].to_csv(tmp_path / "export.csv" / "b.csv", index=False)
     with pytest.raises(Exception, match="header does not conform"):
         import_csv_export(spark, str(tmp_path / "export.csv")).collect()
+
+
+def test_large_partition_is_exported_as_several_files(spark, tmp_path):
+    write_csv_export(spark.range(600_000, numPartitions=1), str(tmp_path / "large.csv"))
+    assert len(list((tmp_path / "large.csv").glob("*.csv"))) == 3
+    assert spark.read.csv(str(tmp_path / "large.csv"), header=True).distinct().count() == 600_000
