@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PRODUCT_CATEGORIES = ["airtime", "data_bundles", "financial_services", "movies", "other", "ticket", "transport", "tv", "utility_bill"]
@@ -27,6 +27,9 @@ def clean_transactions(transactions: DataFrame) -> DataFrame:
     cleaned = transactions.withColumns({
         "ProductCategory": category_name(F.col("ProductCategory")),
         "CurrencyCode": F.translate(F.btrim("CurrencyCode", F.lit(" ")), string.ascii_lowercase, string.ascii_uppercase)})
-    rows = cleaned.groupBy(*columns).agg(F.count("*").alias("n_copies"))
-    conflicts = rows.where("TransactionId is not null").groupBy("TransactionId").agg(F.count("*").alias("n")).where("n > 1").select("TransactionId", F.lit(True).alias("several"))
-    return rows.join(conflicts, "TransactionId", "left").select(*columns, "n_copies", F.coalesce("several", F.lit(False)).alias("conflicting"))
+    # Dealt by id, the copies and the versions of a transaction are in one task, so whole rows are shuffled only once. Rows without an id are
+    # dealt by all columns.
+    dealt = cleaned.withColumn("_deal", F.when(F.col("TransactionId").isNull(), F.xxhash64(*columns)).otherwise(F.xxhash64("TransactionId"))).repartition("_deal")
+    rows = dealt.groupBy("_deal", *columns).agg(F.count("*").alias("n_copies"))
+    versions = F.count("*").over(Window.partitionBy("_deal", "TransactionId"))
+    return rows.select(*columns, "n_copies", (F.col("TransactionId").isNotNull() & (versions > 1)).alias("conflicting"))

@@ -30,6 +30,12 @@ def test_cleaned_rows_count_copies_and_flag_conflicts(spark):
     assert {(*r[:4], 2 * r.n_copies, r.conflicting) for r in once} == {tuple(r) for r in twice}
 
 
+def test_cleaning_shuffles_rows_once(spark):
+    tx = spark.createDataFrame([("a", "tv", "UGX")], "TransactionId string, ProductCategory string, CurrencyCode string")
+    plan = clean_transactions(tx)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
+
+
 def test_approx_auc_within_bound(spark, medium_dir):
     exact = jobs.fraud_value_roc_auc(spark, medium_dir).first()
     approx = jobs.approx_fraud_value_roc_auc(spark, medium_dir).first()
