@@ -23,6 +23,7 @@ NOT_LETTERS = bytes([*range(0x00, 0x61), *range(0x7B, 0x80)])
 COUNTED_BYTES, BLOCK_ENTRIES, SLICE_SOURCES = 1 << 24, 2_000_000, 256
 #: Numbers of the dense tables of a block that are held at once.
 _DENSE = 1 << 21
+_WORDS_AT_ONCE = 1 << 16
 SCALE = 1_000_000_000
 _LETTER_MARKS = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 
@@ -35,9 +36,14 @@ class TermReader:
 
     def __call__(self, column):
         words = self.hasher(column)
-        sums = np.zeros(len(words.data) + 1, np.uint32)
-        np.cumsum(_LETTER_MARKS[words.data], out=sums[1:])
-        return words, (sums[words.ends] - sums[words.starts]).view(np.int32)
+        others = np.empty(len(words.starts), np.uint32)
+        # A few words at a time, so that no second array as long as all the texts is needed.
+        for k in range(0, len(others), _WORDS_AT_ONCE):
+            starts, ends = words.starts[k:k + _WORDS_AT_ONCE], words.ends[k:k + _WORDS_AT_ONCE]
+            sums = np.zeros(ends[-1] - starts[0] + 1, np.uint32)
+            np.cumsum(_LETTER_MARKS[words.data[starts[0]:ends[-1]]], out=sums[1:])
+            others[k:k + _WORDS_AT_ONCE] = sums[ends - starts[0]] - sums[starts - starts[0]]
+        return words, others.view(np.int32)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

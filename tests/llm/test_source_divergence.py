@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from scorewise.llm import source_divergence as module
@@ -74,3 +76,15 @@ def _same_hash(original):
 
 def test_empty_table(spark):
     assert source_divergence(spark.createDataFrame([], "text string, lang string, source string")).collect() == []
+
+
+def test_reading_terms_takes_less_than_eight_times_the_text():
+    reader, texts = module.TermReader(), pa.array(["abcdefghijklmnopqrst " * 400_000])
+    tracemalloc.start()
+    try:
+        words, others = reader(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(words.hashes) == 400_000 and len(set(others.tolist())) == 1
+    assert peak < 8 * len(words.data)
