@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from scorewise.operators import clustering
 from scorewise.operators.scoring import positive_probability
 from scorewise.plans import features, scoring, training
 from scorewise.sources.tables import read_transactions
@@ -73,3 +74,34 @@ def test_model_reports(spark, small_dir, customers):
     assert counts["n_customers"] == len(customers) == counts["n_train"] + counts["n_test"]
     assert (counts["n_positive"], counts["n_negative"]) == (positive, len(customers) - positive)
     assert (counts["n_transactions"], counts["n_transaction_columns"]) == (tx.count(), len(tx.columns))
+
+
+def test_customers_are_computed_once(spark):
+    rows = [(f"c{i:03}", i % 7, 1 + i % 3, float(i % 5)) for i in range(100)]
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    schema = "CustomerId string, Recency long, Frequency long, Monetary double"
+    segments, cached = clustering.assign_segments(spark.createDataFrame(rows, schema).mapInArrow(count, schema))
+    assert {r.CustomerId for r in segments.collect()} == {r[0] for r in rows}
+    cached.unpersist()
+    assert computed.value == len(rows)
+
+
+def test_best_start_finds_separate_groups(spark):
+    rng = np.random.default_rng(3)
+    groups = [rng.normal(c, 0.1, size=(n, 2)) for c, n in (((0, 0), 500), ((4, 0), 40), ((0, 9), 3))]
+    points = spark.createDataFrame(np.concatenate(groups).tolist(), "x double, y double").repartition(5)
+    centres = clustering.best_kmeans(points, ["x", "y"])
+    assert np.allclose(sorted(centres.tolist()), sorted(g.mean(axis=0).tolist() for g in groups))
+    near = points.withColumn("group", clustering.nearest_centre(["x", "y"], centres)).groupBy("group").count().collect()
+    assert sorted(r["count"] for r in near) == [3, 40, 500]
+
+
+def test_fewer_different_points_than_centres(spark):
+    points = spark.createDataFrame([(1.0,)] * 4 + [(2.0,)] * 3, "x double")
+    assert set(clustering.best_kmeans(points, ["x"], k=3).ravel()) == {1.0, 2.0}
