@@ -139,7 +139,7 @@ def _windows(items: Items, space: np.ndarray):
 
     Passages are about as long as the item and start a quarter of their length apart. Their vectors are differences of
     running sums over blocks of words, so the cost of a passage doesn't depend on its length. A near passage is returned with
-    half its length on both sides, unless it has too few of the item's words to hold it.
+    half its length on both sides, unless it has too few of the item's words to hold it, each counted as often as the item has it at most.
     """
     places = np.concatenate([items.weights[:, None] * space, np.zeros((1, space.shape[1]))]).astype(np.float32)  # -1 is the last row
     norms = lambda x: np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-9)[:, None]
@@ -151,9 +151,10 @@ def _windows(items: Items, space: np.ndarray):
     # Marks at hashes of (item, word); a false mark only lets a passage through to the full comparison.
     size, rng = 1 << int(64 * items.sizes.sum()).bit_length(), np.random.default_rng(1)
     codes = np.concatenate([rng.integers(1, size, len(items.words)), [0]]).astype(np.int32)
-    turns, marks = rng.integers(0, size, len(items.texts)).astype(np.int32), np.zeros(size, bool)
+    turns, times = rng.integers(0, size, len(items.texts)).astype(np.int32), np.zeros(size, np.int32)
     for i, text in enumerate(items.texts):
-        marks[codes[text] ^ turns[i]] = True
+        np.add.at(times, codes[text] ^ turns[i], 1)
+    marks = times > 0
 
     def find(numbers, offsets):
         counts = np.diff(offsets)
@@ -180,8 +181,8 @@ def _windows(items: Items, space: np.ndarray):
                 enough = held[np.minimum(start + width, begin[-1])] - held[start] >= SAME_WORDS / 2 * width * BLOCK
                 start = start[enough & (inner[low:high] % max(1, width // 4) == 0)]
                 passages = sums[start - low + width] - sums[start - low]
-                cosines = passages @ own[members].T / norms(passages)
-                near = np.flatnonzero(cosines >= NEAR)
+                products, lengths = passages @ own[members].T, norms(passages)
+                near = np.flatnonzero(products >= np.float32(NEAR) * lengths)
                 span = np.lib.stride_tricks.sliding_window_view(spans, 2 * items.sizes[members].max())
                 for part in range(0, len(near), 10_000):
                     row, column = np.divmod(near[part:part + 10_000], len(members))
@@ -191,8 +192,15 @@ def _windows(items: Items, space: np.ndarray):
                     shared = marks[span[offsets[doc] + first] ^ turns[item, None]]
                     held_by = np.flatnonzero(np.count_nonzero(shared, axis=1) >= least)
                     inside = np.arange(shared.shape[1]) < (end - first)[held_by, None]
-                    held_by = held_by[np.count_nonzero(shared[held_by] & inside, axis=1) >= least[held_by]]
-                    yield from zip(*(x[held_by].tolist() for x in (doc, first, end, item, cosines[row, column])))
+                    still = np.count_nonzero(shared[held_by] & inside, axis=1) >= least[held_by]
+                    held_by, inside = held_by[still], inside[still]
+                    # Only now are repeats left out, which takes a sort: most passages are gone already.
+                    words = np.sort(np.where(inside, span[(offsets[doc] + first)[held_by]], 0), axis=1)
+                    counted = times[words ^ turns[item[held_by], None]]
+                    counted[:, 1:][words[:, 1:] == words[:, :-1]] = 0
+                    held_by = held_by[counted.sum(axis=1) >= least[held_by]]
+                    cosines = products[row, column] / lengths[row, 0]
+                    yield from zip(*(x[held_by].tolist() for x in (doc, first, end, item, cosines)))
     return find
 
 

@@ -2,7 +2,10 @@
 
 import random
 
-from scorewise.llm.benchmark_leaks import benchmark_leaks, common_subsequence
+import numpy as np
+import pyarrow as pa
+
+from scorewise.llm.benchmark_leaks import Items, _numbering, _windows, benchmark_leaks, common_subsequence
 
 
 def test_common_subsequence():
@@ -101,3 +104,12 @@ def test_latent_space_is_fitted_on_all_texts(spark):
     one, other = cosines(0), cosines(1000)
     assert len(one) >= len(texts) and one.keys() == other.keys()
     assert max(abs(one[k] - other[k]) for k in one) < 1e-4
+
+
+def test_repeated_words_alone_make_no_candidate():
+    words = "who wrote the long book about the red ship".split()
+    items = Items([(1, words, words[-3:])], dict.fromkeys(words, 1.0))
+    texts = [" ".join(words), "the ship the ship the ship the ship the ship", None]
+    # In a space of one dimension every passage points the same way as the item.
+    found = list(_windows(items, np.ones((len(items.words), 1)))(*_numbering(items)(pa.array(texts))))
+    assert {doc for doc, *_ in found} == {0}
