@@ -97,9 +97,9 @@ def test_best_start_finds_separate_groups(spark):
     groups = [rng.normal(c, 0.1, size=(n, 2)) for c, n in (((0, 0), 500), ((4, 0), 40), ((0, 9), 3))]
     points = spark.createDataFrame(np.concatenate(groups).tolist(), "x double, y double").repartition(5)
     centres = clustering.best_kmeans(points, ["x", "y"])
-    assert np.allclose(sorted(centres.tolist()), sorted(g.mean(axis=0).tolist() for g in groups))
+    assert np.allclose(centres, [g.mean(axis=0) for g in groups])
     near = points.withColumn("group", clustering.nearest_centre(["x", "y"], centres)).groupBy("group").count().collect()
-    assert sorted(r["count"] for r in near) == [3, 40, 500]
+    assert {r["group"]: r["count"] for r in near} == {0: 500, 1: 40, 2: 3}
 
 
 def test_fewer_different_points_than_centres(spark):
