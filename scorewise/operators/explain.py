@@ -16,7 +16,9 @@ product of ``(1 - t) z_j + t o_j`` over the other features.  That polynomial is
 integrated exactly by a Gauss-Legendre rule with half as many points as the
 path has features, whatever the depth.  The result depends on the row only
 through the pattern of the ``o_k``; for shallow forests it is tabulated for
-every pattern in advance, which is faster.  This is exact TreeSHAP (Lundberg, Erion and
+every pattern in advance, and so is the part of each leaf's pattern that a
+feature decides, for every range between the forest's thresholds.  A row then
+costs a few look-ups and no comparisons with leaves.  This is exact TreeSHAP (Lundberg, Erion and
 Lee, "Consistent individualized feature attribution for tree ensembles",
 arXiv:1802.03888) restricted to the path-dependent, no-background case.
 """
@@ -33,7 +35,7 @@ from pyspark.sql import types as T
 
 # Nodes that are read to the driver and broadcast as leaves.
 MAX_NODES = 5_000_000
-# Contributions are tabulated for every pattern up to this many cells, else computed for each row.
+# Contributions are tabulated for every pattern up to this many cells of eight bytes, else computed for each row.
 MAX_TABLE_CELLS = 10_000_000
 
 
@@ -50,7 +52,8 @@ class LeafTable:
         self.n_features = n_features
         self.depth = feature.shape[1]
         self.base_value = float(np.sum(value * np.prod(zero, axis=1)))
-        self.table = _pattern_table(zero, value, self.depth)  # (2^D, L, D) or None
+        self.marks = _range_marks(feature, lo, hi, n_features)  # per feature, or None
+        self.table = None if self.marks is None else _pattern_table(zero, value, self.depth)  # (L * 2^D, D) or None
 
 
 def leaf_contributions(satisfied: np.ndarray, zero: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -70,7 +73,21 @@ def _pattern_table(zero: np.ndarray, value: np.ndarray, d: int) -> np.ndarray |
     if len(zero) * 2 ** d * d > MAX_TABLE_CELLS:
         return None
     patterns = (np.arange(2 ** d)[:, None] >> np.arange(d)) & 1
-    return leaf_contributions(patterns[:, None, :].astype(float), zero, value)
+    table = leaf_contributions(patterns[:, None, :].astype(float), zero, value)
+    return np.ascontiguousarray(table.transpose(1, 0, 2)).reshape(-1, d)
+
+
+def _range_marks(feature: np.ndarray, lo: np.ndarray, hi: np.ndarray, n_features: int) -> list[tuple[np.ndarray, np.ndarray]] | None:
+    """Per feature: its thresholds, and for each range that ends at one (or at infinity) the bits it sets in every leaf's pattern."""
+    n_leaves, d = feature.shape
+    if d > 62:
+        return None
+    ends = [np.unique(np.concatenate([lo[on], hi[on], [np.inf, -np.inf]]))[1:] for on in (feature == f for f in range(n_features))]
+    kind = np.min_scalar_type(2 ** d - 1)
+    if sum(map(len, ends)) * n_leaves * kind.itemsize > 8 * MAX_TABLE_CELLS:
+        return None
+    bits = 1 << np.arange(d)
+    return [(e[:-1], np.stack([((feature == f) & (end > lo) & (end <= hi)) @ bits for end in e]).astype(kind)) for f, e in enumerate(ends)]
 
 
 def leaf_table_from_nodes(nodes: pd.DataFrame, n_features: int, n_trees: int, classification: bool) -> LeafTable:
@@ -137,7 +154,7 @@ def load_forest_nodes(spark: SparkSession, model_path: str) -> pd.DataFrame:
     return pdf
 
 
-def explain_matrix(leaf, x: np.ndarray, chunk_cells: int = 4_000_000) -> np.ndarray:
+def explain_matrix(leaf, x: np.ndarray, chunk_cells: int = 1_000_000) -> np.ndarray:
     """SHAP values (n_rows, n_features) of rows ``x`` (n_rows, n_features).
 
     ``leaf`` is a :class:`LeafTable` or its ``vars()`` dict (what is broadcast).
@@ -152,17 +169,22 @@ def explain_matrix(leaf, x: np.ndarray, chunk_cells: int = 4_000_000) -> np.ndar
     onehot = np.zeros((n_leaves * d, n_features))
     flat = feature.reshape(-1)
     onehot[np.arange(n_leaves * d)[flat >= 0], flat[flat >= 0]] = 1.0
-    bits = (1 << np.arange(d)).astype(np.int64)
     step = max(1, chunk_cells // max(1, n_leaves * d))
-    leaf_idx = np.arange(n_leaves)[None, :]
+    if table is not None:
+        ranges = [np.searchsorted(ends, x[:, f]) for f, (ends, _) in enumerate(t["marks"])]
+        padding = (pad @ (1 << np.arange(d))).astype(t["marks"][0][1].dtype)
+        first = np.arange(n_leaves) * 2 ** d
     for start in range(0, n, step):
         xs = x[start:start + step]
-        vals = xs[:, feat]                                   # (c, L, D)
-        o = ((vals > lo) & (vals <= hi)) | pad               # padding always "satisfied"
         if table is None:
+            vals = xs[:, feat]                               # (c, L, D)
+            o = ((vals > lo) & (vals <= hi)) | pad           # padding always "satisfied"
             contrib = leaf_contributions(o.astype(float), t["zero"], t["value"])
         else:
-            contrib = table[(o.astype(np.int64) * bits).sum(axis=2), leaf_idx]  # (c, L, D)
+            pattern = np.repeat(padding[None], len(xs), axis=0)  # (c, L)
+            for place, (_, marks) in zip(ranges, t["marks"]):
+                pattern += marks[place[start:start + step]]
+            contrib = table.take(first + pattern, axis=0)    # (c, L, D)
         out[start:start + step] = contrib.reshape(len(xs), -1) @ onehot
     return out
 

@@ -118,3 +118,17 @@ def test_deep_forest_on_many_features(spark, tmp_path, monkeypatch):
             for k, f in enumerate(used):
                 row[f] += sum((v[s | 1 << k] - v[s]) / (d * math.comb(d - 1, s.bit_count())) for s in range(1 << d) if not s >> k & 1) / 3
     assert explain.explain_matrix(leaf, xs[:3]) == pytest.approx(expected, abs=1e-9)
+
+
+def test_tabulated_and_direct_contributions_agree(spark, tmp_path, monkeypatch):
+    """Values between, on and beyond the thresholds; the table of a shallow forest needs no comparisons with its leaves."""
+    df, cols = _data(spark, n=400)
+    RandomForestClassifier(labelCol="y", numTrees=10, maxDepth=5, seed=5).fit(df).save(str(tmp_path / "forest"))
+    nodes = explain.load_forest_nodes(spark, str(tmp_path / "forest"))
+    tabulated = explain.leaf_table_from_nodes(nodes, 3, 10, True)
+    thresholds = np.unique(tabulated.lo[np.isfinite(tabulated.lo)])
+    xs = np.array(list(itertools.islice(itertools.product([-9.0, *thresholds[:6], 0.1, 9.0], repeat=3), 400)))
+    monkeypatch.setattr(explain, "MAX_TABLE_CELLS", 0)
+    direct = explain.leaf_table_from_nodes(nodes, 3, 10, True)
+    assert tabulated.marks is not None and direct.marks is None
+    assert explain.explain_matrix(tabulated, xs) == pytest.approx(explain.explain_matrix(direct, xs), abs=1e-9)
