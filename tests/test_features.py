@@ -135,3 +135,19 @@ def test_rfm_as_of_a_past_instant(spark):
     got = {r.CustomerId: (r.Recency, r.Frequency, r.Monetary)
            for r in feat.rfm(tx, as_of="2025-01-03T10:00:00Z").collect()}
     assert got == {"C1": (2, 1, 10.0), "C2": (1, 1, 7.0)}
+
+
+def test_totals_of_one_pass_give_both_feature_tables(spark, tmp_path):
+    tx = tx_rows(spark, [
+        ("T1", "C1", 10.0, 10, "2025-01-01T23:00:00Z", "ChannelId_1"),
+        # The latest time belongs to a row without a customer.
+        ("T2", None, 5.0, 5, "2025-01-09T01:00:00Z", "ChannelId_1"),
+        ("T3", "C2", None, None, "2025-01-02T00:30:00+03:00", "ChannelId_2"),
+        ("T4", "C2", float("nan"), 1, "NA", "ChannelId_1"),
+    ])
+    spec = [("Frequency", "TransactionId", None, "count"), ("on_1", "ChannelId", "ChannelId_1", "count_equal"), ("hour", "TransactionStartTime", None, "mean_hour")]
+    feat.customer_totals(tx, spec).write.parquet(str(tmp_path / "totals"))
+    totals = spark.read.parquet(str(tmp_path / "totals"))
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(feat.rfm_of_totals(totals)) == rows(feat.rfm(tx)) and len(rows(feat.rfm(tx))) == 2
+    assert rows(feat.wide_features_of_totals(totals)) == rows(feat.customer_wide_features(tx, spec))

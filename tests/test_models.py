@@ -213,3 +213,8 @@ def test_loan_amounts_follow_what_low_risk_customers_transact(spark, small_dir):
     assert left < 0.5 and rows.amount_estimate.between(rows.Total_Value.min(), rows.Total_Value.max()).all()
     listed = wide_models.loan_amount_model(spark, small_dir).toPandas()
     assert len(listed) == 23 and listed.importance.sum() == pytest.approx(1) and not listed.feature.str.contains("Value|Total_Amount").any()
+
+
+def test_training_rows_are_shared_evenly_by_the_cores(spark):
+    cores, most = spark.sparkContext.defaultParallelism, training.ROWS_PER_TRAINING_PARTITION
+    assert [training.training_partitions(spark, n) for n in (0, 1000, cores * most, cores * most + 1)] == [cores, cores, cores, 2 * cores]
