@@ -23,7 +23,7 @@ from scorewise.plans import training as tr
 from scorewise.plans import wide_models as wm
 from scorewise.plans.store import OUTPUT_GENERATION, model_store
 from scorewise.session import fingerprint, workspace_path
-from scorewise.sources.tables import read_feature_spec, read_requests, read_table, read_transactions
+from scorewise.sources.tables import read_feature_spec, read_requests, read_table, read_transactions, spread_across_cores
 
 SCORE_COLUMNS = ["request_id", "position", "risk_probability", "low_risk_probability", "risk_label",
                  "model_name", "model_version"]
@@ -150,7 +150,7 @@ def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [n for n, *_ in spec]
     store = wm.ensure_wide_models(spark, tx, spec)
     risk, amount = wm.load_wide_models(spark, store)
-    wide = feat.customer_wide_features(tx, spec)
+    wide = spread_across_cores(wm.wide_features(spark, tx, spec, store))
     decided = decide(wide, risk, amount, ["CustomerId", *names])
 
     nodes = explain.load_forest_nodes(spark, forest_stage_path(store, wm.WIDE_RISK, risk))
