@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET_SHIFT = 52  # 64-bit hash -> 4096 ordered buckets
+BROADCAST_GROUPS = 1_000_000  # at most so many keys of groups are sent to every executor
 
 
 def class_quotas(counts: dict[int, int], test_share: float) -> dict[int, int]:
@@ -76,10 +77,24 @@ def grouped_split(df: DataFrame, group: str, positive: str, test_share: float =
     The groups with a positive row and the other groups are split apart, each by the test share to the nearest
     group. Rows without a group (NULL) form one.
     """
-    groups = df.groupBy(F.struct(group).alias("_group")).agg(F.max(F.coalesce(positive, F.lit(False))).alias("_positive"))
-    groups = groups.withColumn("_key", F.col("_group")[group]).persist()  # counted, cut and marked below
-    quotas = {r["_positive"]: round(test_share * r["count"]) for r in groups.groupBy("_positive").count().collect()}
+    groups = df.groupBy(F.col(group).alias("_key")).agg(F.max(F.coalesce(positive, F.lit(False))).alias("_positive")).persist()
+    counts = {r["_positive"]: r["count"] for r in groups.groupBy("_positive").count().collect()}
+    quotas = {c: round(test_share * n) for c, n in counts.items()}
     if not quotas:
         return df.withColumn("in_test", F.lit(False))
-    sides = lowest_hashes(groups, "_positive", "_key", quotas, seed).select("_group", "in_test")
-    return df.withColumn("_group", F.struct(group)).join(sides, "_group").drop("_group")
+    # The last test group of either kind tells the side of all others, so only the groups with a positive row are joined.
+    place = lambda key: F.struct(F.xxhash64(F.lit(seed), F.col(key).cast("string")).alias("h"), F.col(key).alias("key"))
+    tested = lowest_hashes(groups, "_positive", "_key", quotas, seed).where("in_test")
+    last = {r["_positive"]: r["last"] for r in tested.groupBy("_positive").agg(F.max(place("_key")).alias("last")).collect()}
+    groups.unpersist()
+
+    def in_test(kind: bool) -> Column:
+        if kind not in last:
+            return F.lit(False)
+        return place(group) <= F.struct(F.lit(last[kind]["h"]).alias("h"), F.lit(last[kind]["key"]).cast(df.schema[group].dataType).alias("key"))
+
+    found = df.where(positive).select(F.struct(group).alias("_group")).distinct().withColumn("_positive", F.lit(True))
+    if counts.get(True, 0) <= BROADCAST_GROUPS:
+        found = F.broadcast(found)
+    return (df.withColumn("_group", F.struct(group)).join(found, "_group", "left")
+            .withColumn("in_test", F.when(F.col("_positive"), in_test(True)).otherwise(in_test(False))).drop("_group", "_positive"))

@@ -11,8 +11,7 @@ import datetime as dt
 import math
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from scorewise.operators.preprocessing import ZScoreScaler, sparse_one_hot
 from scorewise.operators.scoring import positive_probability
 from scorewise.operators.split import grouped_split
 from scorewise.plans.store import model_store
-from scorewise.plans.training import ROWS_PER_TRAINING_PARTITION
+from scorewise.plans.training import training_partitions
 from scorewise.sources.tables import read_transactions
 
 NUMBERS = ["amount", "amount_missing", "value", "value_missing", "credit", "hour_sin", "hour_cos", "time_missing"]
@@ -52,13 +51,16 @@ def fraud_features(tx: DataFrame) -> DataFrame:
                      *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in CATEGORIES])
 
 
-def fraud_pipeline() -> Pipeline:
+def fraud_preprocessing() -> Pipeline:
     scaled, coded = [f"{c}_scaled" for c in NUMBERS], [f"{c}_coded" for c in CATEGORIES]
     return Pipeline(stages=[
         ZScoreScaler(inputCols=NUMBERS, outputCols=scaled),
         *sparse_one_hot(CATEGORIES, coded),
-        VectorAssembler(inputCols=scaled + coded, outputCol="features"),
-        LogisticRegression(labelCol="label", weightCol="weight", maxIter=100, regParam=REG_PARAM, standardization=False)])
+        VectorAssembler(inputCols=scaled + coded, outputCol="features")])
+
+
+def fraud_classifier() -> LogisticRegression:
+    return LogisticRegression(labelCol="label", weightCol="weight", maxIter=100, regParam=REG_PARAM, standardization=False)
 
 
 def train_and_score(spark: SparkSession, tx: DataFrame, folder: str) -> DataFrame:
@@ -76,12 +78,10 @@ def train_and_score(spark: SparkSession, tx: DataFrame, folder: str) -> DataFram
     if not n_fraud:
         raise ValueError("no fraud among the transactions to train on")
     weight = F.when(F.col("is_fraud"), n / (2 * n_fraud)).otherwise(n / (2 * max(n - n_fraud, 1)))
-    # Every step of the optimiser is a pass over these rows.
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_TRAINING_PARTITION))
-    train = train.withColumns({"label": F.col("is_fraud").cast("double"), "weight": weight}) \
-        .repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fraud_pipeline().fit(train)
-    train.unpersist()
+    prepared = fraud_preprocessing().fit(train)
+    # Every step of the optimiser is a pass over these vectors, of which it keeps a packed copy of its own.
+    vectors = prepared.transform(train).select("features", F.col("is_fraud").cast("double").alias("label"), weight.alias("weight"))
+    model = PipelineModel(stages=[*prepared.stages, fraud_classifier().fit(vectors.repartition(training_partitions(spark, n)))])
     model.save(f"{folder}/{run_id}/model")
 
     model.transform(rows).select("TransactionId", "FraudResult", "in_test", positive_probability().alias("fraud_probability")) \

@@ -26,6 +26,15 @@ def test_groups_stay_on_one_side(spark):
         assert math.floor(len(groups) / 5) <= sum(groups) <= math.ceil(len(groups) / 5)
 
 
+def test_only_groups_with_a_positive_row_are_joined(spark, capsys):
+    df = spark.range(1000).select(F.col("id").cast("string").alias("g"), (F.col("id") % 50 == 0).alias("bad"))
+    split = grouped_split(df, "g", "bad")
+    split.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    assert {(r.bad, r.n) for r in split.where("in_test").groupBy("bad").agg(F.count("*").alias("n")).collect()} == {(True, 4), (False, 196)}
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_every_transaction_is_scored(spark, request, tmp_path, folder):
     tx = read_transactions(spark, request.getfixturevalue(folder))
