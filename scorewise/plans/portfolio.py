@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from scorewise.plans.store import load_pipeline, model_store, read_or_build, tab
 from scorewise.sources.tables import read_requests, read_transactions
 
 BANDS = 10
+RUNS_AT_A_TIME = 3
 LOW, HIGH = "Low Risk", "High Risk"
 
 
@@ -48,10 +50,28 @@ class ModelVersions:
 
     def add(self, tx: DataFrame, customers: DataFrame, as_of: dt.datetime) -> None:
         """Train on the customers of a snapshot of tx and save the winner as the next version."""
+        self.add_all(tx, [(as_of, customers)])
+
+    def add_all(self, tx: DataFrame, snapshots: list[tuple[dt.datetime, DataFrame]]) -> None:
+        """Train on several snapshots, some at a time, and save the winners as the next versions, in the order given.
+
+        A training run has many short steps, in which it can't use all cores; those of another run fill them.
+        """
+        with ThreadPoolExecutor(max_workers=RUNS_AT_A_TIME) as pool:
+            runs = [pool.submit(self._run, customers) for _, customers in snapshots]
+            try:
+                for (as_of, customers), run in zip(snapshots, runs):
+                    self._save(tx, customers, as_of, run.result())
+            finally:
+                pool.shutdown(cancel_futures=True)
+
+    def _run(self, customers: DataFrame) -> tr.Comparison | None:
         try:
-            run = self._train(customers)
+            return self._train(customers)
         except ValueError:  # too few customers, or a class that can't be split
-            run = None
+            return None
+
+    def _save(self, tx: DataFrame, customers: DataFrame, as_of: dt.datetime, run: tr.Comparison | None) -> None:
         if run:
             tr.append_run_record(self.spark, tx, run)
             last = self.rows().agg(F.max("version")).first()[0] or 0
@@ -62,6 +82,7 @@ class ModelVersions:
 
     def _train(self, customers: DataFrame) -> tr.Comparison:
         segments, cached = clu.assign_segments(customers)
+        split = None
         try:
             labelled = clu.proxy_labels(segments)
             split = stratified_split(labelled, tr.LABEL, "CustomerId", tr.TEST_SHARE, tr.SEED).persist()
@@ -71,6 +92,8 @@ class ModelVersions:
             return tr.compare_candidates(self.spark, split, f"{self.root}/runs")
         finally:
             cached.unpersist()
+            if split is not None:
+                split.unpersist()
 
 
 def _snapshots(spark: SparkSession, tx: DataFrame, store: str) -> tuple[list[dt.datetime], DataFrame]:
@@ -96,9 +119,8 @@ def _versions(spark: SparkSession, tx: DataFrame) -> tuple[ModelVersions, list[d
     instants, snapshots = _snapshots(spark, tx, store)
     # One row per month.
     known = {r["t"] for r in versions.rows().select(F.unix_micros("as_of").alias("t")).collect()}
-    for k, as_of in enumerate(instants):
-        if _micros(as_of) not in known:
-            versions.add(tx, snapshots.where(F.col("k") == k).select("CustomerId", *tr.RFM), as_of)
+    versions.add_all(tx, [(as_of, snapshots.where(F.col("k") == k).select("CustomerId", *tr.RFM))
+                          for k, as_of in enumerate(instants) if _micros(as_of) not in known])
     return versions, instants, snapshots
 
 

@@ -50,6 +50,17 @@ def test_a_snapshot_without_enough_customers_keeps_its_row(spark, small_dir, tmp
     assert [(r.version, r.n_customers > 2) for r in store.rows().orderBy("as_of").collect()] == [(None, False), (1, True)]
 
 
+def test_runs_at_the_same_time_give_versions_in_order_and_free_their_rows(spark, small_dir, tmp_path):
+    tx = read_transactions(spark, small_dir)
+    instants = month_ends(tx)
+    customers = rfm_snapshots(tx, instants[3:]).drop("as_of")
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    store = portfolio.ModelVersions(spark, str(tmp_path))
+    store.add_all(tx, [(instants[0], customers), (instants[1], customers.limit(2)), (instants[2], customers)])
+    assert [r.version for r in store.rows().orderBy("as_of").collect()] == [1, None, 2]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= kept
+
+
 def test_backtest_counts_customers_without_later_transactions(spark, small_dir, versions):
     tx = read_transactions(spark, small_dir)
     seen = [{r.CustomerId: r.Frequency for r in rfm_snapshots(tx, [i]).collect()} for i in month_ends(tx)]
