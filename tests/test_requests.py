@@ -156,3 +156,18 @@ def test_rejected_report_matches_plain_python(spark, medium_dir):
     assert set(got) == set(counts)
     for k, n in counts.items():
         assert got[k][0] == n and abs(got[k][1] - n / totals[k[0]]) < 1e-12
+
+
+def test_each_field_is_read_once(spark, capsys):
+    requests = spark.createDataFrame([], schemas.SCORING_REQUESTS)
+    rq.with_validation(requests.repartition(2)).select("request_id", "_records").explain("extended")
+    analysed = capsys.readouterr().out.split("== Analyzed Logical Plan ==")[1].split("== Optimized")[0]
+    assert analysed.upper().count("RLIKE(") == len(rq.RFM_FIELDS)
+
+
+def test_numbers_beyond_a_double_are_refused(spark):
+    body = '{"Recency": 1e999, "Frequency": "-1e999", "Monetary": "1e3"}'
+    columns = "request_id long, received_at string, client_id string, endpoint string, body string"
+    row = rq.with_validation(spark.createDataFrame([(1, "", "", "/predict/single", body)], columns)).first()
+    assert row.reasons == ["not_a_number"]
+    assert [row._records[0][f"{f}_n"] for f in rq.RFM_FIELDS] == [None, None, 1000.0]
