@@ -23,7 +23,9 @@ def _with_range(df: DataFrame, value: str, ranges: int, accuracy: int) -> DataFr
 
     The edges are the only values read on the driver.
     """
-    edges = df.agg(F.percentile_approx(value, [i / ranges for i in range(1, ranges)], accuracy).alias("e")).first()["e"] or []
+    # One literal for all shares keeps the plan small.
+    shares = F.split(F.lit(" ".join(str(i / ranges) for i in range(1, ranges))), " ").cast("array<double>")
+    edges = df.agg(F.percentile_approx(value, shares, accuracy).alias("e")).first()["e"] or []
     splits = sorted({float("-inf"), 0.0, float("inf"), *(e for e in edges if e == e)})  # three at least are needed
     return Bucketizer(splits=splits, inputCol=value, outputCol="_r", handleInvalid="keep").transform(df)
 

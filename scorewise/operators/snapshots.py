@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewise.functions import numeric
@@ -19,11 +19,32 @@ from scorewise.operators.features import CUSTOMER
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
+def _timed(tx: DataFrame) -> DataFrame:
+    """Customer, time, number and amount of each transaction; monthly_totals() are returned as they are."""
+    if {"_t", "_n", "_a"} <= set(tx.columns):
+        return tx
+    return tx.select(CUSTOMER, F.unix_micros(tf.parse_event_time("TransactionStartTime")).alias("_t"), F.lit(1).alias("_n"),
+                     numeric.nan_to_null("Amount").alias("_a"))
+
+
+def _month() -> Column:
+    time = F.timestamp_micros("_t")
+    return (tf.utc_year(time) * 12 + tf.utc_month(time)).alias("_month")
+
+
+def monthly_totals(tx: DataFrame) -> DataFrame:
+    """Per customer and UTC month with valid times: the latest of them, the number of transactions and their amount.
+
+    month_ends() and rfm_snapshots() take these totals in place of the transactions, which are then read once for both. Store them.
+    """
+    totals = _timed(tx).groupBy(CUSTOMER, _month()).agg(F.max("_t").alias("_t"), F.sum("_n").alias("_n"), F.sum("_a").alias("_a"))
+    # A condition on the month would be checked on every transaction, and its time text read twice.
+    return totals.where("_t is not null").drop("_month")
+
+
 def month_ends(tx: DataFrame) -> list[dt.datetime]:
     """The latest valid time in each UTC month that has one, over all rows, in order. One value per month reaches the driver."""
-    time = tf.parse_event_time("TransactionStartTime")
-    months = tx.select(F.unix_micros(time).alias("t"), (tf.utc_year(time) * 12 + tf.utc_month(time)).alias("month")).where("t is not null")
-    last = months.groupBy("month").agg(F.max("t").alias("t")).orderBy("t").collect()
+    last = _timed(tx).groupBy(_month()).agg(F.max("_t").alias("t")).where("t is not null").orderBy("t").collect()
     return [_EPOCH + dt.timedelta(microseconds=r["t"]) for r in last]
 
 
@@ -37,17 +58,19 @@ def rfm_snapshots(tx: DataFrame, instants: list[dt.datetime]) -> DataFrame:
     """(as_of, CustomerId, Recency, Frequency, Monetary) for each instant and each customer with a valid time at or before it.
 
     Equal to rfm(tx, as_of) for every instant, apart from the order in which amounts are added up. Instants need a time zone; repeated ones count once.
+    Monthly totals can only tell the values at month ends.
     """
     ends = sorted({_micros(i) for i in instants})
     if not ends:
         return tx.sparkSession.createDataFrame([], "as_of timestamp, CustomerId string, Recency bigint, Frequency bigint, Monetary double")
-    rows = tx.where(F.col(CUSTOMER).isNotNull()).select(
-        CUSTOMER, numeric.nan_to_null("Amount").alias("_a"), F.unix_micros(tf.parse_event_time("TransactionStartTime")).alias("_t"))
-    rows = rows.where(F.col("_t") <= ends[-1]).withColumn("_x", F.col("_t").cast("double"))
+    rows = _timed(tx)
+    if rows is tx and not set(ends) <= set(map(_micros, month_ends(tx))):
+        raise ValueError("monthly totals can only tell the values at month ends")
+    rows = rows.where(F.col(CUSTOMER).isNotNull() & (F.col("_t") <= ends[-1])).withColumn("_x", F.col("_t").cast("double"))
     # Microseconds are whole numbers that doubles hold exactly; an instant belongs to the interval that it ends.
     cuts = [float("-inf"), *(float(e + 1) for e in ends[:-1]), float("inf")]
     placed = (Bucketizer(splits=cuts, inputCol="_x", outputCol="_k").transform(rows) if len(ends) > 1 else rows.withColumn("_k", F.lit(0.0)))
-    parts = placed.groupBy(CUSTOMER, F.col("_k").cast("int").alias("_k")).agg(F.max("_t").alias("_t"), F.count(F.lit(1)).alias("_n"), F.sum("_a").alias("_a"))
+    parts = placed.groupBy(CUSTOMER, F.col("_k").cast("int").alias("_k")).agg(F.max("_t").alias("_t"), F.sum("_n").alias("_n"), F.sum("_a").alias("_a"))
     # A customer has at most one row per instant here.
     by_time = Window.partitionBy(CUSTOMER).orderBy("_k")
     so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scorewise.operators import clustering as clu
 from scorewise.operators import evaluation as ev
 from scorewise.operators.scoring import positive_probability
-from scorewise.operators.snapshots import month_ends, rfm_snapshots
+from scorewise.operators.snapshots import month_ends, monthly_totals, rfm_snapshots
 from scorewise.operators.split import stratified_split
 from scorewise.plans import scoring as sc
 from scorewise.plans import training as tr
@@ -98,8 +98,9 @@ class ModelVersions:
 
 def _snapshots(spark: SparkSession, tx: DataFrame, store: str) -> tuple[list[dt.datetime], DataFrame]:
     """The month ends of tx, and each customer's values at them with k, the number of the month end."""
-    instants = month_ends(tx)
-    rows = read_or_build(spark, f"{store}/month_ends", lambda: rfm_snapshots(tx, instants))
+    totals = read_or_build(spark, f"{store}/monthly_totals", lambda: monthly_totals(tx))
+    instants = month_ends(totals)
+    rows = read_or_build(spark, f"{store}/month_ends", lambda: rfm_snapshots(totals, instants))
     number = F.array_position(F.array(*(F.timestamp_micros(F.lit(_micros(i))) for i in instants)), F.col("as_of")) if instants else F.lit(0)
     return instants, rows.withColumn("k", number.cast("int") - 1)
 

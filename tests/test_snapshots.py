@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorewise.operators.features import rfm
-from scorewise.operators.snapshots import month_ends, rfm_snapshots
+from scorewise.operators.snapshots import month_ends, monthly_totals, rfm_snapshots
 from scorewise.sources.tables import read_transactions
 
 UTC = dt.timezone.utc
@@ -30,6 +30,18 @@ def test_equals_one_computation_per_instant(spark, request, folder):
     assert {r.CustomerId: r.Recency for r in rows if r.t == micros} == whole
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_monthly_totals_stand_for_their_transactions(spark, request, folder):
+    tx = read_transactions(spark, request.getfixturevalue(folder))
+    totals, instants = monthly_totals(tx).persist(), month_ends(tx)
+    assert month_ends(totals) == instants
+    for chosen in (instants, instants[1:3]):
+        values = lambda rows: {(r.as_of, r.CustomerId): (r.Recency, r.Frequency, pytest.approx(r.Monetary)) for r in rows.collect()}
+        assert values(rfm_snapshots(totals, chosen)) == values(rfm_snapshots(tx, chosen))
+    with pytest.raises(ValueError):
+        rfm_snapshots(totals, [instants[0] - dt.timedelta(days=3)])
+
+
 def test_instants_are_inclusive_and_later_rows_change_nothing(spark):
     at = lambda day, hour=0: f"2025-03-{day:02}T{hour:02}:00:00Z"
     rows = [("a", 1.0, at(1)), ("a", 2.0, at(3)), ("a", float("nan"), at(5)), ("b", None, at(4, 12)), ("b", 5.0, "junk"), (None, 9.0, at(9))]
